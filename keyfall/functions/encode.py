@@ -32,3 +32,13 @@ def words_decode(text: Column) -> Column:
             .when(text.startswith("["), F.from_json(text, "array<string>"))
             .when(text == "", F.array().cast("array<string>"))
             .otherwise(F.split(text, ",", -1)))
+
+
+def explode_indexed(items: Column, index_name: str, value_name: str) -> Column:
+    """A generator giving one row per element with its 0-based position.
+
+    Built as ``inline(transform(...))`` so the position is part of each
+    generated struct and survives column pruning of the surrounding plan.
+    """
+    return F.inline(F.transform(items, lambda x, i: F.struct(i.cast("long").alias(index_name),
+                                                             x.alias(value_name))))

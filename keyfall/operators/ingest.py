@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfall.functions.encode import explode_indexed
 from keyfall.functions import jsonv
 from keyfall.functions.time import iso_utc_text, utc_date
 
@@ -44,7 +45,7 @@ def _request_events(requests: DataFrame) -> DataFrame:
     body = F.try_parse_json(F.col("body"))
     events = F.when(F.coalesce(jsonv.json_type(body).startswith("ARRAY"), F.lit(False)),
                     F.try_variant_get(body, "$", "array<variant>"))
-    return requests.select("*", F.posexplode(events).alias("event_index", "_e"))
+    return requests.select("*", explode_indexed(events, "event_index", "_e"))
 
 
 def _header(col: str) -> Column:

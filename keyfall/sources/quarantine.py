@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfall.functions.encode import explode_indexed
+
 ERROR_FIELDS = ("event_id", "event_type", "error_type", "error_message", "timestamp")
 
 
@@ -21,7 +23,7 @@ def quarantine_scan(quarantine_files: DataFrame, day: _dt.date | str | None = No
         d = day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
         files = files.filter(F.col("file_path").startswith(f"quarantine/{d:%Y/%m/%d}/"))
     exploded = files.select("file_path", "batch_timestamp", "validation_errors",
-                            F.posexplode("invalid_events").alias("position", "raw_event"))
+                            explode_indexed(F.col("invalid_events"), "position", "raw_event"))
     err = F.try_element_at(F.col("validation_errors"), (F.col("position") + 1).cast("int"))
     return exploded.select("file_path", F.col("position").cast("long"), "batch_timestamp", "raw_event",
                            *[err[f].alias(f) for f in ERROR_FIELDS])
