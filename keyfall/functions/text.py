@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 
 def common_prefix_length(a: Column, b: Column) -> Column:
-    """Number of leading code points two (already lower-cased) strings share."""
+    """Number of leading code points two (already lower-cased) strings share.
+
+    An integer fold over positions: the count grows only while every earlier
+    position matched, so no per-step struct is allocated.
+    """
     n = F.least(F.length(a), F.length(b))
-    state = F.aggregate(
+    folded = F.aggregate(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        F.struct(F.lit(0).alias("n"), F.lit(True).alias("go")),
-        lambda acc, i: F.when(
-            acc["go"] & (i <= n) & (F.substring(a, i, 1) == F.substring(b, i, 1)),
-            F.struct((acc["n"] + 1).alias("n"), F.lit(True).alias("go")),
-        ).otherwise(F.struct(acc["n"].alias("n"), F.lit(False).alias("go"))),
+        F.lit(0),
+        lambda acc, i: acc + F.when((acc == i - 1) & (i <= n) & (F.substring(a, i, 1) == F.substring(b, i, 1)),
+                                    F.lit(1)).otherwise(F.lit(0)),
     )
-    return F.when(n > 0, state["n"]).otherwise(F.lit(0))
+    return F.when(n > 0, folded).otherwise(F.lit(0))
 
 
 def ratio_rounded_2(p: Column, length: Column) -> Column:
@@ -54,23 +56,24 @@ def closest_match(attempted: Column, words: Column) -> Column:
     A left fold in list order starting from (first word, 0, 0.0): a word
     replaces the best when its prefix is longer, or equal and its unrounded
     ratio beats the stored rounded ratio.  An empty or NULL list gives
-    (NULL, 0, 0.0).
+    (NULL, 0, 0.0).  Prefix lengths are computed once per word (``transform``)
+    before the fold, so the fold itself only compares numbers.
     """
     a = F.lower(attempted)
-    init = F.struct(F.element_at(words, 1).alias("word"), F.lit(0).alias("chars"),
-                    F.lit(0.0).alias("ratio"))
+    scored = F.transform(words, lambda w: F.struct(w.alias("w"), common_prefix_length(a, F.lower(w)).alias("p"),
+                                                   F.length(w).alias("n")))
+    init = F.struct(F.element_at(words, 1).alias("word"), F.lit(0).alias("chars"), F.lit(0.0).alias("ratio"))
 
-    def step(acc: Column, w: Column) -> Column:
-        p = common_prefix_length(a, F.lower(w))
-        wl = F.length(w)
-        raw = F.when(wl > 0, p.cast("double") / wl.cast("double"))
+    def step(acc: Column, s: Column) -> Column:
+        p, n = s["p"], s["n"]
+        raw = F.when(n > 0, p.cast("double") / n.cast("double"))
         better = (p > acc["chars"]) | ((p == acc["chars"]) & F.coalesce(raw > acc["ratio"], F.lit(False)))
-        return F.when(better, F.struct(w.alias("word"), p.alias("chars"),
-                                       ratio_rounded_2(p, wl).alias("ratio"))).otherwise(acc)
+        return F.when(better, F.struct(s["w"].alias("word"), p.alias("chars"),
+                                       ratio_rounded_2(p, n).alias("ratio"))).otherwise(acc)
 
     empty = F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).alias("chars"),
                      F.lit(0.0).alias("ratio"))
-    return F.when(F.coalesce(F.size(words), F.lit(0)) <= 0, empty).otherwise(F.aggregate(words, init, step))
+    return F.when(F.coalesce(F.size(words), F.lit(0)) <= 0, empty).otherwise(F.aggregate(scored, init, step))
 
 
 def intended_word(attempted: Column, words: Column) -> Column:

@@ -36,10 +36,25 @@ def v() -> Column:
     return F.col(V)
 
 
+def spread_for_parse(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy parsing when the scan is too coarse.
+
+    A large raw zone scans as thousands of splits and is returned unchanged
+    (no shuffle).  A small input stored as one Parquet row group scans as a
+    single task; it is round-robin redistributed so parsing uses every core.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def event_lines(raw_lines: DataFrame) -> DataFrame:
     """Lines of the raw zone's ``*.json.gz`` files that are not blank."""
-    return raw_lines.filter(F.col("file_path").endswith(RAW_SUFFIX)
-                            & ~F.col("line").rlike(r"^[\s\p{Z}]*$"))
+    lines = raw_lines.filter(F.col("file_path").endswith(RAW_SUFFIX)
+                             & ~F.col("line").rlike(r"^[\s\p{Z}]*$"))
+    return spread_for_parse(lines)
 
 
 def materialize(df: DataFrame, *cols: Column) -> DataFrame:

@@ -58,26 +58,36 @@ def _partition_counts(spark: SparkSession, df: DataFrame, path: str, parts: list
     return stored.groupBy(*parts).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def sessions_sink(df: DataFrame, path: str, batch_id: str | None = None) -> DataFrame:
-    """Store sessions partitioned by UTC date of game_over_timestamp, clustered by session_id."""
+def sessions_sink(df: DataFrame, path: str, batch_id: str | None = None,
+                  check_empty: bool = True, read_back: bool = True) -> DataFrame | None:
+    """Store sessions partitioned by UTC date of game_over_timestamp, clustered by session_id.
+
+    Callers that already know the input is non-empty and its size (the batch
+    load) pass ``check_empty=False, read_back=False`` to skip two extra jobs.
+    """
     spark = df.sparkSession
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return _empty_counts(spark, "game_over_date date, batch_id string, rows bigint")
     dated = df.withColumn("game_over_date", utc_date(F.col("game_over_timestamp")))
     parts = _write_partitioned(dated, path, "game_over_date", ["session_id"], batch_id)
+    if not read_back:
+        return None
     counts = _partition_counts(spark, dated, path, parts, "game_over_date", batch_id)
     if batch_id is None:
         counts = counts.withColumn("batch_id", F.lit(None).cast("string"))
     return counts.select("game_over_date", "batch_id", F.col("rows").cast("long"))
 
 
-def attempts_sink(df: DataFrame, path: str, batch_id: str | None = None) -> DataFrame:
+def attempts_sink(df: DataFrame, path: str, batch_id: str | None = None,
+                  check_empty: bool = True, read_back: bool = True) -> DataFrame | None:
     """Store attempts partitioned by UTC date of timestamp, clustered by session_id, was_correct."""
     spark = df.sparkSession
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return _empty_counts(spark, "event_date date, batch_id string, rows bigint")
     dated = df.withColumn("event_date", utc_date(F.col("timestamp")))
     parts = _write_partitioned(dated, path, "event_date", ["session_id", "was_correct"], batch_id)
+    if not read_back:
+        return None
     counts = _partition_counts(spark, dated, path, parts, "event_date", batch_id)
     if batch_id is None:
         counts = counts.withColumn("batch_id", F.lit(None).cast("string"))
@@ -109,14 +119,21 @@ def quarantine_rows(errors: DataFrame, batch_timestamp: Column, batch_id: str) -
         utc_date(batch_timestamp).alias("batch_date"))
 
 
-def quarantine_sink(rows: DataFrame, path: str) -> DataFrame:
-    """Store quarantine rows as JSON under batch_date/batch_id, replacing a rerun batch's rows."""
+def quarantine_sink(rows: DataFrame, path: str, check_empty: bool = True,
+                    read_back: bool = True) -> DataFrame | None:
+    """Store quarantine rows as JSON under batch_date/batch_id, replacing a rerun batch's rows.
+
+    Bad lines are few, so they are hash-distributed and sorted within tasks
+    (no range sampling pass).
+    """
     spark = rows.sparkSession
-    if not rows.isEmpty():
-        (rows.repartitionByRange("batch_date", "batch_id", "source_file", "line_no")
+    if not check_empty or not rows.isEmpty():
+        (rows.repartition("batch_date", "batch_id", "source_file")
          .sortWithinPartitions("source_file", "line_no")
          .write.partitionBy("batch_date", "batch_id").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").json(path))
+    if not read_back:
+        return None
     return read_quarantine(spark, path)
 
 
