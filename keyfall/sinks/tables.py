@@ -127,11 +127,12 @@ def quarantine_sink(rows: DataFrame, path: str, check_empty: bool = True,
     (no range sampling pass).
     """
     spark = rows.sparkSession
-    if not check_empty or not rows.isEmpty():
-        (rows.repartition("batch_date", "batch_id", "source_file")
-         .sortWithinPartitions("source_file", "line_no")
-         .write.partitionBy("batch_date", "batch_id").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").json(path))
+    if check_empty and rows.isEmpty():
+        return spark.createDataFrame([], QUARANTINE_SCHEMA) if read_back else None
+    (rows.repartition("batch_date", "batch_id", "source_file")
+     .sortWithinPartitions("source_file", "line_no")
+     .write.partitionBy("batch_date", "batch_id").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").json(path))
     if not read_back:
         return None
     return read_quarantine(spark, path)
