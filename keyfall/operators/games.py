@@ -112,15 +112,19 @@ def game_timing(events: DataFrame) -> DataFrame:
 
 
 def idle_time(events: DataFrame) -> DataFrame:
-    """Per finished game: the trailing gap before game over, counted only above 5 s."""
+    """Per finished game: the trailing gap before game over, counted only above 5 s.
+
+    One pass over the numbered events: a window per game (a game is a few
+    hundred events at most) gives the first game_over time, then the latest
+    activity not after it is aggregated.
+    """
     games = number_games(events).filter(F.col("game_no") >= 1)
-    ends = games.groupBy("session_id", "game_no").agg(
-        F.min(F.when(F.col("event_type") == "game_over", F.col("event_time"))).alias("_over"))
-    acts = games.filter(F.col("event_type").isin(*ACTIVITY_TYPES)).select(
-        "session_id", "game_no", F.col("event_time").alias("_t"))
-    last = (ends.filter(F.col("_over").isNotNull()).join(acts, ["session_id", "game_no"], "left")
-            .filter(F.col("_t").isNull() | (F.col("_t") <= F.col("_over")))
-            .groupBy("session_id", "game_no", "_over").agg(F.max("_t").alias("_last")))
+    per_game = Window.partitionBy("session_id", "game_no")
+    with_over = games.withColumn(
+        "_over", F.min(F.when(F.col("event_type") == "game_over", F.col("event_time"))).over(per_game))
+    acts = with_over.filter(F.col("_over").isNotNull() & F.col("event_type").isin(*ACTIVITY_TYPES)
+                            & (F.col("event_time") <= F.col("_over")))
+    last = acts.groupBy("session_id", "game_no", "_over").agg(F.max("event_time").alias("_last"))
     gap = millis_between(F.col("_over"), F.col("_last"))
     return last.select("session_id", "game_no", gap.alias("gap_ms"),
                        F.when(gap > IDLE_THRESHOLD_MS, gap).otherwise(F.lit(0)).cast("long").alias("idle_ms"))

@@ -33,6 +33,21 @@ def _events(spark, root):
     return envelope.distinct_valid_events(_raw(spark, root))
 
 
+STAGED_COLUMNS = ["file_path", "landed_at", "line_no", "_v", "event_id", "session_id", "event_type", "timestamp",
+                  "event_time"]
+
+
+def _staged_events(spark, root):
+    """First-copy valid events, parsed once and staged for jobs that use them in several branches."""
+    return sinks.stage(_events(spark, root).select(*STAGED_COLUMNS), scratch_path(spark, "events"))
+
+
+def _staged_valid(spark, root):
+    """All valid event lines (copies kept), parsed once and staged."""
+    return sinks.stage(envelope.valid_events(_raw(spark, root)).select(*STAGED_COLUMNS),
+                       scratch_path(spark, "valid_events"))
+
+
 def _catalog(spark, root):
     return C.catalog_from_lists(read_table(spark, root, "word_lists"))
 
@@ -97,11 +112,11 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ curated tables
 def build_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
-    return curate.build_sessions(envelope.valid_events(_raw(spark, root)), run_time)
+    return curate.build_sessions(_staged_valid(spark, root), run_time)
 
 
 def build_sessions_per_game(spark: SparkSession, root: str, run_time=None) -> DataFrame:
-    return games.build_sessions_per_game(_events(spark, root), run_time)
+    return games.build_sessions_per_game(_staged_events(spark, root), run_time)
 
 
 def build_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
@@ -109,7 +124,7 @@ def build_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
 
 
 def sessions_sink(spark: SparkSession, root: str, run_time=None, batch_id: str | None = "0") -> DataFrame:
-    rows = curate.build_sessions(envelope.valid_events(_raw(spark, root)), run_time)
+    rows = curate.build_sessions(_staged_valid(spark, root), run_time)
     return sinks.sessions_sink(rows, scratch_path(spark, "sessions"), batch_id)
 
 
@@ -132,7 +147,7 @@ def run_batch(spark: SparkSession, root: str, after=None, until=None, run_time=N
 
 
 def upsert_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
-    new_rows = games.build_sessions_per_game(_events(spark, root), run_time).drop("game_no")
+    new_rows = games.build_sessions_per_game(_staged_events(spark, root), run_time).drop("game_no")
     merged = merge_sessions(read_table(spark, root, "sessions"), new_rows)
     return sinks.write_table(merged, scratch_path(spark, "sessions_merged"))
 
@@ -162,31 +177,31 @@ def lookback_scan(spark: SparkSession, root: str, as_of=None, days: int = R.DEFA
 
 # ------------------------------------------------------------ games and typing
 def assign_games(spark: SparkSession, root: str) -> DataFrame:
-    return games.assign_games(_events(spark, root))
+    return games.assign_games(_staged_events(spark, root))
 
 
 def game_totals(spark: SparkSession, root: str) -> DataFrame:
-    return games.game_totals(_events(spark, root)).drop("_has_over")
+    return games.game_totals(_staged_events(spark, root)).drop("_has_over")
 
 
 def game_totals_audit(spark: SparkSession, root: str) -> DataFrame:
-    return games.game_totals_audit(_events(spark, root))
+    return games.game_totals_audit(_staged_events(spark, root))
 
 
 def game_timing(spark: SparkSession, root: str) -> DataFrame:
-    return games.game_timing(_events(spark, root))
+    return games.game_timing(_staged_events(spark, root))
 
 
 def idle_time(spark: SparkSession, root: str) -> DataFrame:
-    return games.idle_time(_events(spark, root))
+    return games.idle_time(_staged_events(spark, root))
 
 
 def unfinished_games(spark: SparkSession, root: str) -> DataFrame:
-    return games.unfinished_games(_events(spark, root))
+    return games.unfinished_games(_staged_events(spark, root))
 
 
 def game_end_reason(spark: SparkSession, root: str) -> DataFrame:
-    return games.game_end_reason(_events(spark, root), _catalog(spark, root))
+    return games.game_end_reason(_staged_events(spark, root), _catalog(spark, root))
 
 
 def judge_attempts(spark: SparkSession, root: str) -> DataFrame:

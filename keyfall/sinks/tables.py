@@ -173,3 +173,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back.
+
+    Jobs that use parsed events in several branches (a self-join, a join with
+    their own aggregate) would otherwise re-scan and re-parse the raw lines in
+    every branch.  A staged Parquet copy is parsed once, prunes columns on
+    each read and cuts the lineage, so a lost executor re-reads the staged
+    files instead of recomputing the parse.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
