@@ -37,8 +37,8 @@ def words_decode(text: Column) -> Column:
 def explode_indexed(items: Column, index_name: str, value_name: str) -> Column:
     """A generator giving one row per element with its 0-based position.
 
-    Built as ``inline(transform(...))`` so the position is part of each
-    generated struct and survives column pruning of the surrounding plan.
+    Built as ``inline(transform(...))``: the position and the value come out
+    as named columns of one generated struct.
     """
     return F.inline(F.transform(items, lambda x, i: F.struct(i.cast("long").alias(index_name),
                                                              x.alias(value_name))))
