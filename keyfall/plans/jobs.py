@@ -415,3 +415,16 @@ def land_requests(spark: SparkSession, root: str) -> DataFrame:
     """Land every non-empty request as one gzip JSON-lines object and return its lines."""
     from keyfall.plans.landing import land_requests as _land
     return _land(spark, read_table(spark, root, "ingest_requests"), scratch_path(spark, "landing"))
+
+
+# ------------------------------------------------------------ maintenance loads
+def replay_and_load(spark: SparkSession, root: str, batch_id: str = "replay") -> DataFrame:
+    """Replay every quarantined event (no fix) and load the now-valid ones as one batch."""
+    from keyfall.plans.maintenance import replay_and_load as _replay_load
+    return _replay_load(spark, _quarantine(spark, root), scratch_path(spark, "replay"), batch_id=batch_id)
+
+
+def migrate_legacy(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Backfill sessions and attempts from the legacy table into fresh curated tables."""
+    from keyfall.plans.maintenance import migrate_legacy as _migrate
+    return _migrate(spark, _legacy(spark, root), scratch_path(spark, "migration"), run_time)

@@ -112,3 +112,28 @@ def test_landing_enforces_geo_headers(spark):
     assert len(back) == 4
     ctx = [json.loads(r.line)["web_context"] for r in back]
     assert all(c["country"] == "UNKNOWN" for c in ctx)
+
+
+def test_replay_and_migrate_loads(spark, data_dir):
+    from keyfall.plans.maintenance import migrate_legacy, replay_and_load
+
+    quarantine = spark.read.parquet(f"{data_dir}/sf0.01/quarantine_batches.parquet")
+
+    def stamp_now(events):
+        # Invented fix for the test: give every quarantined event a fresh, valid timestamp.
+        return events.withColumn("line", F.regexp_replace(
+            "line", r'"timestamp": *("[^"]*"|null)', '"timestamp": "2026-02-10T00:00:00.000Z"'))
+
+    out = scratch_path(spark, "t_replay")
+    plain = replay_and_load(spark, quarantine, out, batch_id="r1").first()
+    fixed = replay_and_load(spark, quarantine, out, fix=stamp_now, batch_id="r2").first()
+    assert plain.lines == fixed.lines and fixed.valid >= plain.valid
+    assert plain.valid + plain.invalid == plain.lines
+    stored = sinks.read_quarantine(spark, f"{out}/quarantine", batch_id="r2").count()
+    assert stored == fixed.invalid
+
+    legacy = spark.read.parquet(f"{data_dir}/sf0.01/legacy_events.parquet")
+    counts = migrate_legacy(spark, legacy, scratch_path(spark, "t_migrate"), "2026-07-20T00:00:00Z").first()
+    assert counts.session_rows == legacy.select("session_id").distinct().count()
+    typed = legacy.filter(F.col("event_type").isin("word_typed_correct", "word_typed_incorrect"))
+    assert counts.attempt_rows + counts.skipped_null_timestamp == typed.count()
