@@ -103,6 +103,24 @@ def flatten_events(legacy: DataFrame) -> DataFrame:
                          *[F.col(f"web_context.{f}").alias(f) for f in CONTEXT_FIELDS])
 
 
+FLATTEN_EVENTS_SQL = """
+SELECT event_id, session_id, event_type, timestamp,
+       metadata.page_url AS page_url, metadata.user_agent AS user_agent,
+       metadata.page_dwell_time_ms AS page_dwell_time_ms, metadata.word AS word, metadata.spawn_x AS spawn_x,
+       metadata.initial_speed AS initial_speed, metadata.attempted AS attempted,
+       metadata.time_to_type_ms AS time_to_type_ms, metadata.current_speed AS current_speed,
+       metadata.visible_words AS visible_words, metadata.visible_words_count AS visible_words_count,
+       metadata.intended_word AS intended_word, metadata.closest_match AS closest_match,
+       metadata.chars_matched AS chars_matched, metadata.match_ratio AS match_ratio, metadata.speed AS speed,
+       metadata.final_score AS final_score, metadata.words_typed AS words_typed,
+       metadata.words_missed AS words_missed, metadata.final_speed AS final_speed,
+       metadata.active_play_time_ms AS active_play_time_ms, metadata.idle_time_ms AS idle_time_ms,
+       web_context.timezone AS timezone, web_context.language AS language, web_context.country AS country,
+       web_context.region AS region
+FROM legacy_events
+"""
+
+
 def migrate_sessions(legacy: DataFrame, run_time=None) -> DataFrame:
     """One sessions row per legacy session_id, unfinished sessions included.
 

@@ -111,7 +111,7 @@ def error_summary(raw_lines: DataFrame, strict: bool = False) -> DataFrame:
 def session_pair_count(events: DataFrame, keys: list[str]) -> DataFrame:
     """Per group of ``keys``: the number of (game_over, game_start) pairs of a session.
 
-    This is the row count of the reference pairing join, computed as a sum of
+    This is the row count of the all-pairs session join, computed as a sum of
     starts * overs per session, so no quadratic join is materialized.
     """
     per_session = events.groupBy(*keys, "session_id").agg(
@@ -122,19 +122,24 @@ def session_pair_count(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def batch_row_counts(raw_lines: DataFrame) -> DataFrame:
-    """Per 6-hour load batch: valid events, session rows and attempt rows it produces."""
+    """Per 6-hour load batch: valid events, session rows and attempt rows it produces.
+
+    One pass: counts per (batch, session) first (invalid lines fall in a NULL
+    session group so a batch with only bad lines still appears), then per
+    batch, with session rows as the sum of starts * overs.
+    """
     tagged = parse_envelope(event_lines(raw_lines)).withColumn(
         "batch_start", utc_window_start(F.col("landed_at"), BATCH_HOURS))
-    valid = tagged.filter(F.col("is_valid"))
-    batches = tagged.select("batch_start").distinct()
-    counts = valid.groupBy("batch_start").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type").isin(*ATTEMPT_TYPES)).alias("attempt_rows"))
-    pairs = session_pair_count(valid, ["batch_start"])
-    out = batches.join(counts, "batch_start", "left").join(pairs, "batch_start", "left")
-    return out.select("batch_start", F.coalesce("events", F.lit(0)).alias("events"),
-                      F.coalesce("session_rows", F.lit(0)).cast("long").alias("session_rows"),
-                      F.coalesce("attempt_rows", F.lit(0)).alias("attempt_rows"))
+    ok = F.col("is_valid")
+    per_session = tagged.groupBy("batch_start", F.when(ok, F.col("session_id")).alias("_sid")).agg(
+        F.count_if(ok).alias("_events"),
+        F.count_if(ok & F.col("event_type").isin(*ATTEMPT_TYPES)).alias("_attempts"),
+        F.count_if(ok & (F.col("event_type") == "game_start")).alias("_starts"),
+        F.count_if(ok & (F.col("event_type") == "game_over")).alias("_overs"))
+    return per_session.groupBy("batch_start").agg(
+        F.sum("_events").cast("long").alias("events"),
+        F.sum(F.col("_starts") * F.col("_overs")).cast("long").alias("session_rows"),
+        F.sum("_attempts").cast("long").alias("attempt_rows"))
 
 
 def late_arrivals(raw_lines: DataFrame) -> DataFrame:

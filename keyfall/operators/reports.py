@@ -73,6 +73,19 @@ def word_stats(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
             .orderBy("lang", F.col("cnt").desc()))
 
 
+WORD_STATS_SQL = """
+SELECT c.lang, a.intended_word, COUNT(*) AS cnt, AVG(a.match_ratio) AS avg_match_ratio
+FROM attempts a JOIN catalog c ON a.intended_word = c.word
+GROUP BY c.lang, a.intended_word ORDER BY c.lang, cnt DESC
+"""
+
+UNCATALOGED_WORDS_SQL = """
+SELECT intended_word, COUNT(*) AS attempts FROM attempts
+WHERE intended_word IS NOT NULL AND intended_word NOT IN (SELECT word FROM catalog)
+GROUP BY intended_word
+"""
+
+
 def word_accuracy_report(stats: DataFrame) -> DataFrame:
     """English and Korean word statistics with accuracy as a one-decimal percentage."""
     return (stats.filter(F.col("lang").isin("en", "ko"))
@@ -257,6 +270,10 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+DEDUP_TIE_COLUMNS = ["timezone", "language", "country", "region", "final_score", "words_typed", "words_missed",
+                     "final_speed", "active_play_time_ms", "page_dwell_time_ms", "idle_time_ms"]
+
+
 def dedup_sessions(sessions: DataFrame) -> DataFrame:
     """One row per (session_id, game_over_timestamp), undoing reload repeats and start fan-out.
 
@@ -266,14 +283,33 @@ def dedup_sessions(sessions: DataFrame) -> DataFrame:
     start = F.unix_micros("game_start_timestamp")
     qualifies = F.coalesce(F.col("game_start_timestamp") <= F.col("game_over_timestamp"), F.lit(False))
     big = F.lit(9_000_000_000_000_000_000)
+    # Rows equal on every rule above may still differ (a reload with changed figures); the remaining
+    # columns, ascending with NULLs last, make the choice deterministic.
+    rest = [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in DEDUP_TIE_COLUMNS]
     order = F.struct(F.when(qualifies, F.lit(0)).otherwise(F.lit(1)).alias("q"),
                      F.when(qualifies, -start).otherwise(F.coalesce(start, big)).alias("s"),
-                     F.coalesce(F.unix_micros("processing_timestamp"), big).alias("p"))
+                     F.coalesce(F.unix_micros("processing_timestamp"), big).alias("p"), *rest)
     agg = sessions.groupBy("session_id", "game_over_timestamp").agg(
         F.min_by(F.struct(*SESSION_COLUMNS), order).alias("_r"))
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in SESSION_COLUMNS])
 
 
+DEDUP_SESSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY session_id, game_over_timestamp
+    ORDER BY CASE WHEN game_start_timestamp <= game_over_timestamp THEN 0 ELSE 1 END,
+             CASE WHEN game_start_timestamp <= game_over_timestamp THEN -epoch_us(game_start_timestamp)
+                  ELSE epoch_us(game_start_timestamp) END NULLS LAST,
+             processing_timestamp, timezone NULLS LAST, language NULLS LAST, country NULLS LAST,
+             region NULLS LAST, final_score NULLS LAST, words_typed NULLS LAST, words_missed NULLS LAST,
+             final_speed NULLS LAST, active_play_time_ms NULLS LAST, page_dwell_time_ms NULLS LAST,
+             idle_time_ms NULLS LAST) AS rn
+  FROM sessions
+) WHERE rn = 1
+"""
+
+
 def dashboard_data(sessions: DataFrame, attempts: DataFrame, catalog: DataFrame,
                    k: int = DEFAULT_TOP_K) -> DataFrame:
     """The dashboard response: leaderboard rows and word-accuracy rows in one frame.

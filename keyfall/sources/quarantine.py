@@ -29,6 +29,15 @@ def quarantine_scan(quarantine_files: DataFrame, day: _dt.date | str | None = No
                            *[err[f].alias(f) for f in ERROR_FIELDS])
 
 
+QUARANTINE_SCAN_SQL = """
+SELECT file_path, CAST(i - 1 AS BIGINT) AS position, batch_timestamp, invalid_events[i] AS raw_event,
+       validation_errors[i].event_id AS event_id, validation_errors[i].event_type AS event_type,
+       validation_errors[i].error_type AS error_type, validation_errors[i].error_message AS error_message,
+       validation_errors[i].timestamp AS timestamp
+FROM (SELECT *, generate_subscripts(invalid_events, 1) AS i FROM quarantine_batches)
+"""
+
+
 def quarantine_total(quarantine_files: DataFrame) -> DataFrame:
     """Files, summed invalid counts and listed bad events over all quarantine files."""
     return quarantine_files.agg(

@@ -94,7 +94,7 @@ def test_assign_games_on_table_data(spark, data_dir):
     assert got == want
 
 
-def test_reference_pairing_multiplies(events):
+def test_all_pairs_pairing_multiplies(events):
     rows = curate.build_sessions(events.filter(F.col("session_id") == "s1"), "2026-03-03T00:00:00Z").collect()
     assert len(rows) == 2 * 3
 
