@@ -4,13 +4,13 @@ Each non-empty request lands as one gzip JSON-lines object under
 ``raw/YYYY/MM/DD/`` (UTC receive date), its events one per line with the
 server's geo fields enforced.  Landing only appends: nothing is validated,
 deduplicated or rewritten.  A request row received twice lands twice; object
-names are derived from the request id and the row's occurrence number, so a
-retried task rewrites the same object instead of leaving a stray one.
+names are derived from the request id and the row's position in the scan, so
+a retried task rewrites the same object instead of leaving a stray one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfall.operators.ingest import request_lines
@@ -22,11 +22,13 @@ LANDED_COLUMNS = ["request_id", "raw_date", "line_no", "event_id", "session_id",
 
 
 def land_requests(spark: SparkSession, requests: DataFrame, raw_root: str) -> DataFrame:
-    """Write every request's events to the raw zone and return the landed event rows."""
-    row_key = F.xxhash64("request_id", "received_at", "country_header", "region_header", "body")
-    occurrence = Window.partitionBy("request_id", "_row_key").orderBy("_row_key")
-    numbered = (requests.withColumn("_row_key", row_key)
-                .withColumn("_copy", F.row_number().over(occurrence) - 1))
+    """Write every request's events to the raw zone and return the landed event rows.
+
+    Each received row gets the scan's row id (split index and position, the
+    same on a task retry), so repeated rows of one request land as separate
+    objects without grouping the repeats together.
+    """
+    numbered = requests.withColumn("_copy", F.monotonically_increasing_id())
     lines = request_lines(numbered, keep=("_copy",))
     file_path = F.concat(F.lit("raw/"), F.date_format(F.col("raw_date"), "yyyy/MM/dd"), F.lit("/events_"),
                          F.col("request_id"), F.lit("-"), F.col("_copy").cast("string"), F.lit(".json.gz"))
