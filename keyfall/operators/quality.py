@@ -8,7 +8,7 @@ UTC load window of each file's ``landed_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfall.functions import jsonv
@@ -150,3 +150,29 @@ def late_arrivals(raw_lines: DataFrame) -> DataFrame:
     return (dated.filter(F.col("event_date") < F.col("landed_date"))
             .groupBy("event_date", "landed_date")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("sessions")))
+
+
+DEFAULT_SKEW_TOP = 5
+
+
+def session_skew_report(raw_lines: DataFrame, top: int = DEFAULT_SKEW_TOP) -> DataFrame:
+    """Per 6-hour load batch, the sessions holding the largest share of valid events.
+
+    For each batch: the ``top`` sessions by valid events with their share of
+    the batch's events and the all-pairs session rows they produce (starts *
+    overs), the figures that size salting and flag synthetic traffic.  The
+    ranking keeps ``row_number() <= top``, which Spark pre-limits inside every
+    map task, so a batch's sessions are never gathered in one task.
+    """
+    valid = parse_envelope(event_lines(raw_lines)).filter(F.col("is_valid")).withColumn(
+        "batch_start", utc_window_start(F.col("landed_at"), BATCH_HOURS))
+    per_session = valid.groupBy("batch_start", "session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.count_if(F.col("event_type") == "game_start") * F.count_if(F.col("event_type") == "game_over"))
+        .cast("long").alias("session_rows"))
+    totals = per_session.groupBy("batch_start").agg(F.sum("events").alias("_batch_events"))
+    rank = Window.partitionBy("batch_start").orderBy(F.col("events").desc(), F.col("session_id"))
+    ranked = per_session.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= top)
+    return ranked.join(totals, "batch_start").select(
+        "batch_start", F.col("rank").cast("int"), "session_id", "events",
+        (F.col("events") / F.col("_batch_events")).alias("event_share"), "session_rows")

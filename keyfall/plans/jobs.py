@@ -85,6 +85,10 @@ def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.batch_row_counts(_raw(spark, root))
 
 
+def session_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.session_skew_report(_raw(spark, root))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrivals(_raw(spark, root))
 

@@ -127,3 +127,15 @@ def test_game_metrics(events):
     assert timing[("s1", 1)].active_ms == 8000 and timing[("s1", 1)].dwell_ms == 8500
     unfinished = [(r.session_id, r.game_no, r.events) for r in games.unfinished_games(events).collect()]
     assert unfinished == [("s2", 1, 2)]
+
+
+def test_session_skew_report_ranks_the_long_session(spark):
+    from keyfall.operators import quality
+    rows = [("raw/2026/03/02/events_g.json.gz", i, text) for i, text in enumerate(build_lines())]
+    raw = spark.createDataFrame(rows, "file_path string, line_no long, line string").withColumn(
+        "landed_at", F.to_timestamp(F.lit("2026-03-02 12:00:00")))
+    report = quality.session_skew_report(raw, top=2).orderBy("rank").collect()
+    assert [(r.rank, r.session_id) for r in report] == [(1, "mon"), (2, "s1")]
+    assert report[0].events == 210 and report[0].session_rows == 30 * 30
+    assert report[1].session_rows == 2 * 3
+    assert abs(sum(r.event_share for r in report) - (210 + 9) / (210 + 9 + 2)) < 1e-12
