@@ -188,3 +188,24 @@ def build_sessions_per_game(events: DataFrame, run_time=None) -> DataFrame:
         else:
             cols.append(F.col(f"_first.o.{c}").alias(c))
     return agg.select(*cols, "game_no")
+
+
+def attempts_by_game_language(events: DataFrame) -> DataFrame:
+    """Correct and wrong attempts per game language, as opposed to the browser locale.
+
+    The game language is the ``game_language`` newer clients send on the
+    game_start; games from older clients fall in a NULL group.  Counts are
+    taken per game first, then per language, so no language's events are
+    gathered in one place.
+    """
+    language = F.when(F.col("event_type") == "game_start", md_string("game_language"))
+    games = number_games(events, [language.alias("_lang")]).filter(F.col("game_no") >= 1)
+    per_game = games.groupBy("session_id", "game_no").agg(
+        F.max("_lang").alias("game_language"),
+        F.count_if(F.col("event_type") == "word_typed_correct").alias("_correct"),
+        F.count_if(F.col("event_type") == "word_typed_incorrect").alias("_wrong"))
+    out = per_game.groupBy("game_language").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("_correct").cast("long").alias("correct"),
+        F.sum("_wrong").cast("long").alias("wrong"))
+    total = F.col("correct") + F.col("wrong")
+    return out.withColumn("accuracy", F.when(total > 0, F.col("correct") / total))

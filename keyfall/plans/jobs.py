@@ -204,6 +204,10 @@ def unfinished_games(spark: SparkSession, root: str) -> DataFrame:
     return games.unfinished_games(_staged_events(spark, root))
 
 
+def attempts_by_game_language(spark: SparkSession, root: str) -> DataFrame:
+    return games.attempts_by_game_language(_staged_events(spark, root))
+
+
 def game_end_reason(spark: SparkSession, root: str) -> DataFrame:
     return games.game_end_reason(_staged_events(spark, root), _catalog(spark, root))
 

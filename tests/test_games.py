@@ -139,3 +139,17 @@ def test_session_skew_report_ranks_the_long_session(spark):
     assert report[0].events == 210 and report[0].session_rows == 30 * 30
     assert report[1].session_rows == 2 * 3
     assert abs(sum(r.event_share for r in report) - (210 + 9) / (210 + 9 + 2)) < 1e-12
+
+
+def test_attempts_by_game_language(spark):
+    rows = [line("g1", "p1", "game_start", 0, game_language="ko"),
+            line("g2", "p1", "word_typed_correct", 1, word="a", attempted="a"),
+            line("g3", "p1", "word_typed_incorrect", 2, attempted="b"),
+            line("g4", "p1", "game_start", 10),
+            line("g5", "p1", "word_typed_correct", 11, word="c", attempted="c")]
+    raw = spark.createDataFrame([("raw/2026/03/02/events_l.json.gz", i, t) for i, t in enumerate(rows)],
+                                "file_path string, line_no long, line string").withColumn(
+        "landed_at", F.to_timestamp(F.lit("2026-03-02 12:00:00")))
+    got = {r.game_language: (r.games, r.correct, r.wrong, r.accuracy)
+           for r in games.attempts_by_game_language(envelope.distinct_valid_events(raw)).collect()}
+    assert got == {"ko": (1, 1, 1, 0.5), None: (1, 1, 0, 1.0)}
