@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfall.operators import catalog as C
-from keyfall.operators import curate, envelope, games, ingest, legacy, payload, quality, reports, typing
+from keyfall.operators import curate, envelope, games, ingest, legacy, payload, quality, reports, typing_metrics
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.operators.replay import replay_quarantine as _replay
 from keyfall.plans.batch import run_batch as _run_batch
@@ -213,35 +213,35 @@ def game_end_reason(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judge_attempts(spark: SparkSession, root: str) -> DataFrame:
-    return typing.judge_attempts(_events(spark, root))
+    return typing_metrics.judge_attempts(_events(spark, root))
 
 
 def closest_match(spark: SparkSession, root: str) -> DataFrame:
-    return typing.closest_match(_events(spark, root))
+    return typing_metrics.closest_match(_events(spark, root))
 
 
 def infer_intended_word(spark: SparkSession, root: str) -> DataFrame:
-    return typing.infer_intended_word(_events(spark, root))
+    return typing_metrics.infer_intended_word(_events(spark, root))
 
 
 def prefix_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return typing.prefix_candidates(_events(spark, root))
+    return typing_metrics.prefix_candidates(_events(spark, root))
 
 
 def score_attempts(spark: SparkSession, root: str) -> DataFrame:
-    return typing.score_attempts(_events(spark, root))
+    return typing_metrics.score_attempts(_events(spark, root))
 
 
 def attempt_judgement_audit(spark: SparkSession, root: str) -> DataFrame:
-    return typing.attempt_judgement_audit(_events(spark, root))
+    return typing_metrics.attempt_judgement_audit(_events(spark, root))
 
 
 def match_fields_audit(spark: SparkSession, root: str) -> DataFrame:
-    return typing.match_fields_audit(_events(spark, root))
+    return typing_metrics.match_fields_audit(_events(spark, root))
 
 
 def word_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return typing.word_outcomes(_events(spark, root))
+    return typing_metrics.word_outcomes(_events(spark, root))
 
 
 # ------------------------------------------------------------ word catalog
