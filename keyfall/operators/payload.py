@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfall.functions import jsonv
-from keyfall.operators.envelope import V, event_lines, parse_envelope
+from keyfall.operators.envelope import V, event_lines, materialize, parse_envelope
 
 # kind: "int" | "num" | "word" (string of 1-100 code points) | "text100" (string of at
 # most 100 code points) | "str" | "str_list"; bound: (op, value) or None.
@@ -42,9 +42,8 @@ COMMON_RULES = [("page_url", "str", False, None), ("user_agent", "str", False, N
 def _number_value(path: str, integral: bool) -> tuple[Column, Column]:
     """(ok, value) for a numeric field that may also arrive as a numeric string."""
     v = F.col(V)
-    t = jsonv.json_type(v, path)
     as_num = F.try_variant_get(v, path, "double")
-    text = F.when(t == "STRING", F.variant_get(v, path, "string"))
+    text = jsonv.get_string(v, path)
     if integral:
         num_ok = jsonv.is_integer_number(v, path) | (
             jsonv.is_number(v, path) & (as_num == F.floor(as_num)))
@@ -80,10 +79,9 @@ def _rule_ok(field: str, kind: str, bound) -> Column:
         return jsonv.is_string(v, path) & F.coalesce(
             F.length(jsonv.get_string(v, path)) <= 100, F.lit(False))
     if kind == "str_list":
-        t = jsonv.json_type(v, path)
-        return F.coalesce((t == "ARRAY<STRING>") | (t.startswith("ARRAY") & (
-            F.try_variant_get(v, path, "array<variant>").isNotNull())
-            & (F.size(F.try_variant_get(v, path, "array<variant>")) == 0)), F.lit(False))
+        items = F.try_variant_get(v, path, "array<variant>")
+        all_strings = F.forall(items, lambda x: F.coalesce(F.to_json(x).startswith('"'), F.lit(False)))
+        return F.coalesce(all_strings, F.lit(False))
     raise ValueError(f"unknown rule kind {kind}")
 
 
@@ -109,7 +107,7 @@ def with_strict(parsed: DataFrame) -> DataFrame:
     Rows that fail the envelope get an empty list and ``strict_valid`` NULL.
     """
     failed = F.when(F.col("is_valid"), payload_failures(F.col("event_type")))
-    return (parsed.withColumn("failed_fields", failed)
+    return (materialize(parsed, failed.alias("failed_fields"))
             .withColumn("strict_valid", F.size("failed_fields") == 0))
 
 
