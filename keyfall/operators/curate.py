@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from keyfall.functions.encode import words_to_comma, words_to_json
 from keyfall.functions.time import parse_iso_utc
-from keyfall.operators.envelope import (ATTEMPT_TYPES, ctx_string, md_double, md_long, md_string,
-                                        md_words)
+from keyfall.operators.envelope import (ATTEMPT_TYPES, ctx_string, filter_event_types, md_double, md_long,
+                                        md_string, md_words)
 from keyfall.operators.skew import salted_join
 
 SESSION_COLUMNS = ["session_id", "game_start_timestamp", "game_over_timestamp", "timezone", "language",
@@ -57,9 +57,9 @@ def game_over_projection() -> list[Column]:
 
 def build_sessions(events: DataFrame, run_time=None, salt_buckets: int = 64) -> DataFrame:
     """Every valid game_over joined with every valid game_start of its session_id."""
-    overs = events.filter(F.col("event_type") == "game_over").select(
+    overs = filter_event_types(events, ["game_over"]).select(
         "session_id", "event_id", F.col("event_time").alias("game_over_timestamp"), *game_over_projection())
-    starts = events.filter(F.col("event_type") == "game_start").select(
+    starts = filter_event_types(events, ["game_start"]).select(
         "session_id", F.col("event_time").alias("game_start_timestamp"))
     pairs = salted_join(overs, starts, "session_id", F.col("event_id"), buckets=salt_buckets)
     return pairs.select(*[c if c != "processing_timestamp" else run_time_column(run_time).alias(c)
@@ -68,7 +68,7 @@ def build_sessions(events: DataFrame, run_time=None, salt_buckets: int = 64) ->
 
 def build_attempts(events: DataFrame, run_time=None) -> DataFrame:
     """One attempts row per valid word_typed_correct / word_typed_incorrect event."""
-    typed = events.filter(F.col("event_type").isin(*ATTEMPT_TYPES))
+    typed = filter_event_types(events, ATTEMPT_TYPES)
     return typed.select(
         F.col("event_id").alias("attempt_id"),
         "session_id",

@@ -123,6 +123,11 @@ def distinct_valid_events(raw_lines: DataFrame) -> DataFrame:
     return first_copies(valid_events(raw_lines))
 
 
+def filter_event_types(events: DataFrame, types) -> DataFrame:
+    """Events of the given types only (starts, game overs, or both kinds of attempt)."""
+    return events.filter(F.col("event_type").isin(*types))
+
+
 # Typed metadata and context accessors over ``_v``.
 def md_string(field: str) -> Column:
     return jsonv.get_string(v(), f"$.metadata.{field}")
