@@ -43,6 +43,8 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
     (no shuffle).  A small input stored as one Parquet row group scans as a
     single task; it is round-robin redistributed so parsing uses every core.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
