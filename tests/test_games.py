@@ -153,3 +153,23 @@ def test_attempts_by_game_language(spark):
     got = {r.game_language: (r.games, r.correct, r.wrong, r.accuracy)
            for r in games.attempts_by_game_language(envelope.distinct_valid_events(raw)).collect()}
     assert got == {"ko": (1, 1, 1, 0.5), None: (1, 1, 0, 1.0)}
+
+
+def test_game_end_reason_rules(spark):
+    catalog = spark.createDataFrame([("x1", "en", "a", 1), ("x2", "en", "b", 1), ("x3", "en", "c", 1),
+                                     ("x4", "ko", "가", 1), ("x5", "ko", "a", 1)],
+                                    "id string, lang string, word string, length long")
+    evs = [line("c1", "q", "game_start", 0)]
+    evs += [line(f"c1s{i}", "q", "word_spawn", 1 + i, word=w) for i, w in enumerate(["a", "b", "c"])]
+    evs += [line("c1m", "q", "word_missed", 5, word="b", speed=1.0), over("c1o", "q", 6, 1)]
+    evs += [line("c2", "q", "game_start", 100), line("c2s", "q", "word_spawn", 101, word="zzz"),
+            over("c2o", "q", 102, 0)]
+    evs += [line("c3", "q", "game_start", 200)]
+    evs += [line(f"c3m{i}", "q", "word_missed", 201 + i, word="a", speed=1.0) for i in range(10)]
+    evs += [over("c3o", "q", 220, 0), line("c4", "q", "game_start", 300)]
+    raw = spark.createDataFrame([("raw/2026/03/02/events_r.json.gz", i, t) for i, t in enumerate(evs)],
+                                "file_path string, line_no long, line string").withColumn(
+        "landed_at", F.to_timestamp(F.lit("2026-03-02 12:00:00")))
+    got = {r.game_no: (r.misses, r.spawns, r.reason)
+           for r in games.game_end_reason(envelope.distinct_valid_events(raw), catalog).collect()}
+    assert got == {1: (1, 3, "completed"), 2: (0, 1, "timeout"), 3: (10, 0, "missed")}
