@@ -137,3 +137,19 @@ def test_replay_and_migrate_loads(spark, data_dir):
     assert counts.session_rows == legacy.select("session_id").distinct().count()
     typed = legacy.filter(F.col("event_type").isin("word_typed_correct", "word_typed_incorrect"))
     assert counts.attempt_rows + counts.skipped_null_timestamp == typed.count()
+
+
+def test_batch_on_zone_lists_only_window_folders(spark, raw):
+    from keyfall.plans.batch import run_batch_on_zone
+    from keyfall.sources.raw_zone import window_folders
+
+    zone = scratch_path(spark, "t_zone_batch")
+    write_raw_objects(raw, zone).collect()
+    assert window_folders(zone, "2026-03-01T00:00:00Z", "2026-03-01T06:00:00Z") == [f"{zone}/raw/2026/03/01"]
+    after, until = "2026-03-01T00:00:00Z", "2026-07-20T00:00:00Z"
+    from_zone = run_batch_on_zone(spark, zone, scratch_path(spark, "t_zb"), after, until, batch_id="z").first()
+    from_table = run_batch(spark, raw, scratch_path(spark, "t_tb"), after, until, batch_id="z").first()
+    assert from_zone == from_table
+    empty = run_batch_on_zone(spark, zone, scratch_path(spark, "t_ze"), "2030-01-01T00:00:00Z",
+                              "2030-01-01T06:00:00Z").first()
+    assert (empty.files, empty.lines) == (0, 0)
