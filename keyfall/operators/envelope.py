@@ -193,3 +193,76 @@ def duplicate_event_audit(raw_lines: DataFrame) -> DataFrame:
                  F.count_distinct("file_path").alias("files"),
                  ((F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))).alias("identical"))
             .filter(F.col("copies") >= 2))
+
+
+# The envelope rules stated in SQL over a view ``raw_lines`` (DuckDB dialect), used by the tests as an
+# independent statement of what validation returns; ``tagged`` holds one row per event line.
+ENVELOPE_CTE_SQL = r"""
+WITH lines AS (
+  SELECT file_path, landed_at, line_no, line FROM raw_lines
+  WHERE file_path LIKE '%.json.gz' AND NOT regexp_full_match(line, '[\s\p{Z}]*')
+), parsed AS (
+  SELECT *, TRY_CAST(line AS JSON) AS j FROM lines
+), objects AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM parsed
+), fields AS (
+  SELECT *,
+    CASE WHEN is_object AND json_type(j, '$.event_id') = 'VARCHAR' THEN json_extract_string(j, '$.event_id') END AS event_id,
+    CASE WHEN is_object AND json_type(j, '$.session_id') = 'VARCHAR' THEN json_extract_string(j, '$.session_id') END AS session_id,
+    CASE WHEN is_object AND json_type(j, '$.event_type') = 'VARCHAR' THEN json_extract_string(j, '$.event_type') END AS event_type,
+    CASE WHEN is_object AND json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END AS ts_text,
+    is_object AND coalesce(json_type(j, '$.metadata') = 'OBJECT', false) AS md_ok,
+    is_object AND coalesce(json_type(j, '$.web_context') IN ('OBJECT', 'NULL'), true) AS wc_ok
+  FROM objects
+), timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text,
+      '(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?')
+    THEN TRY_CAST(
+      CASE WHEN length(ts_text) = 10 THEN ts_text || 'T00:00:00Z'
+           WHEN regexp_matches(ts_text, '(Z|[+-]\d{2}:\d{2})$')
+             THEN CASE WHEN substr(ts_text, 17, 1) <> ':' THEN substr(ts_text, 1, 16) || ':00' || substr(ts_text, 17) ELSE ts_text END
+           ELSE CASE WHEN length(ts_text) = 16 THEN ts_text || ':00Z' ELSE ts_text || 'Z' END
+      END AS TIMESTAMPTZ) END AS event_time
+  FROM fields
+), tagged AS (
+  SELECT *,
+    CASE WHEN NOT is_object THEN ['not_object']
+         ELSE list_filter([
+           CASE WHEN NOT coalesce(length(event_id) >= 1, false) THEN 'event_id' END,
+           CASE WHEN NOT coalesce(length(session_id) >= 1, false) THEN 'session_id' END,
+           CASE WHEN NOT coalesce(event_type IN ('game_start', 'word_spawn', 'word_typed_correct',
+                'word_typed_incorrect', 'word_missed', 'game_over'), false) THEN 'event_type' END,
+           CASE WHEN event_time IS NULL THEN 'timestamp' END,
+           CASE WHEN NOT md_ok THEN 'metadata' END,
+           CASE WHEN NOT wc_ok THEN 'web_context' END], lambda x: x IS NOT NULL)
+    END AS error_codes
+  FROM timed
+)
+"""
+
+VALIDATE_ENVELOPE_SQL = ENVELOPE_CTE_SQL + """
+SELECT file_path, line_no, event_id, len(error_codes) = 0 AS is_valid, error_codes FROM tagged
+"""
+
+PARSE_EVENT_TIME_SQL = ENVELOPE_CTE_SQL + """
+SELECT file_path, line_no, ts_text AS timestamp, event_time AS timestamp_parsed FROM tagged
+WHERE len(error_codes) = 0
+"""
+
+TIMESTAMP_VALIDITY_SQL = ENVELOPE_CTE_SQL + """
+SELECT file_path, line_no, ts_text AS timestamp, event_time IS NOT NULL AS is_iso, event_time AS parsed
+FROM tagged WHERE ts_text IS NOT NULL
+"""
+
+DEDUP_EVENTS_SQL = ENVELOPE_CTE_SQL + """
+SELECT event_id, file_path, line_no, session_id, event_type, ts_text AS timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_path, line_no) AS rn
+  FROM tagged WHERE len(error_codes) = 0
+) WHERE rn = 1
+"""
+
+DUPLICATE_EVENT_AUDIT_SQL = ENVELOPE_CTE_SQL + """
+SELECT event_id, count(*) AS copies, count(DISTINCT file_path) AS files, count(DISTINCT line) = 1 AS identical
+FROM tagged WHERE len(error_codes) = 0 GROUP BY event_id HAVING count(*) >= 2
+"""

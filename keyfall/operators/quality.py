@@ -176,3 +176,58 @@ def session_skew_report(raw_lines: DataFrame, top: int = DEFAULT_SKEW_TOP) -> Da
     return ranked.join(totals, "batch_start").select(
         "batch_start", F.col("rank").cast("int"), "session_id", "events",
         (F.col("events") / F.col("_batch_events")).alias("event_share"), "session_rows")
+
+
+# SQL statements of the metrics over the envelope rules (DuckDB dialect), used by the tests.
+def _envelope_sql() -> str:
+    from keyfall.operators.envelope import ENVELOPE_CTE_SQL
+    return ENVELOPE_CTE_SQL
+
+
+VALIDATION_METRICS_SQL = _envelope_sql() + """
+SELECT count(*) AS total, count(*) FILTER (WHERE len(error_codes) = 0) AS valid,
+       count(*) FILTER (WHERE len(error_codes) > 0) AS invalid,
+       coalesce(count(*) FILTER (WHERE len(error_codes) = 0) / nullif(count(*), 0), 1.0) AS valid_rate
+FROM tagged
+"""
+
+ERROR_SUMMARY_SQL = _envelope_sql() + """
+SELECT 'ValidationError' AS error_type, count(*) AS errors FROM tagged WHERE len(error_codes) > 0
+HAVING count(*) > 0
+"""
+
+SPLIT_VALID_INVALID_SQL = _envelope_sql() + """
+SELECT file_path, line_no, CASE WHEN len(error_codes) = 0 THEN 'valid' ELSE 'invalid' END AS side, event_id, line
+FROM tagged
+"""
+
+FAILURE_RATE_ALERT_SQL = _envelope_sql() + """
+SELECT time_bucket(INTERVAL 6 HOUR, landed_at) AS batch_start, count(*) AS total,
+       count(*) FILTER (WHERE len(error_codes) > 0) AS invalid,
+       100.0 * count(*) FILTER (WHERE len(error_codes) > 0) / count(*) AS failure_pct,
+       count(*) FILTER (WHERE len(error_codes) > 0) / count(*) > 0.5 AS alert
+FROM tagged GROUP BY 1
+"""
+
+BATCH_ROW_COUNTS_SQL = _envelope_sql() + """
+, per_session AS (
+  SELECT time_bucket(INTERVAL 6 HOUR, landed_at) AS batch_start,
+         CASE WHEN len(error_codes) = 0 THEN session_id END AS sid,
+         count(*) FILTER (WHERE len(error_codes) = 0) AS events,
+         count(*) FILTER (WHERE len(error_codes) = 0
+                          AND event_type IN ('word_typed_correct', 'word_typed_incorrect')) AS attempts,
+         count(*) FILTER (WHERE len(error_codes) = 0 AND event_type = 'game_start') AS starts,
+         count(*) FILTER (WHERE len(error_codes) = 0 AND event_type = 'game_over') AS overs
+  FROM tagged GROUP BY 1, 2
+)
+SELECT batch_start, CAST(sum(events) AS BIGINT) AS events, CAST(sum(starts * overs) AS BIGINT) AS session_rows,
+       CAST(sum(attempts) AS BIGINT) AS attempt_rows
+FROM per_session GROUP BY batch_start
+"""
+
+LATE_ARRIVALS_SQL = _envelope_sql() + """
+SELECT CAST(event_time AS DATE) AS event_date, CAST(landed_at AS DATE) AS landed_date, count(*) AS events,
+       count(DISTINCT session_id) AS sessions
+FROM tagged WHERE len(error_codes) = 0 AND CAST(event_time AS DATE) < CAST(landed_at AS DATE)
+GROUP BY 1, 2
+"""
