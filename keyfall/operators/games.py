@@ -209,3 +209,96 @@ def attempts_by_game_language(events: DataFrame) -> DataFrame:
         F.sum("_wrong").cast("long").alias("wrong"))
     total = F.col("correct") + F.col("wrong")
     return out.withColumn("accuracy", F.when(total > 0, F.col("correct") / total))
+
+
+# The game jobs stated in SQL over a view ``raw_lines`` (DuckDB dialect), used by the tests.  Here game
+# numbers come from one running count per session, the plain statement the chunked plan above must equal.
+def _games_cte_sql() -> str:
+    from keyfall.operators.envelope import ENVELOPE_CTE_SQL
+    return ENVELOPE_CTE_SQL + """
+, firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_path, line_no) AS rn
+    FROM tagged WHERE len(error_codes) = 0
+  ) WHERE rn = 1
+), numbered AS (
+  SELECT *, CAST(sum(CASE WHEN event_type = 'game_start' THEN 1 ELSE 0 END) OVER (
+      PARTITION BY session_id
+      ORDER BY event_time, CASE event_type WHEN 'game_start' THEN 0 WHEN 'game_over' THEN 2 ELSE 1 END, event_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS game_no
+  FROM firsts
+), games AS (
+  SELECT session_id, game_no,
+         min(event_time) FILTER (WHERE event_type = 'game_start') AS start_time,
+         min(event_time) FILTER (WHERE event_type = 'game_over') AS end_time,
+         max(event_time) AS last_time, count(*) AS events
+  FROM numbered WHERE game_no >= 1 GROUP BY session_id, game_no
+)
+"""
+
+
+GAMES_CTE_SQL = _games_cte_sql()
+
+ASSIGN_GAMES_SQL = GAMES_CTE_SQL + """
+SELECT event_id, session_id, event_type, event_time, game_no FROM numbered
+"""
+
+UNFINISHED_GAMES_SQL = GAMES_CTE_SQL + """
+SELECT session_id, game_no, start_time, last_time, events FROM games WHERE end_time IS NULL
+"""
+
+GAME_TIMING_SQL = GAMES_CTE_SQL + """
+, dwell AS (
+  SELECT session_id, game_no,
+         CASE WHEN json_type(j, '$.metadata.page_dwell_time_ms') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.metadata.page_dwell_time_ms') AS BIGINT) END AS dwell_ms
+  FROM numbered WHERE event_type = 'game_start' AND game_no >= 1
+)
+SELECT g.session_id, g.game_no, g.start_time, g.end_time,
+       CAST(floor((epoch_us(g.end_time) - epoch_us(g.start_time)) / 1000.0) AS BIGINT) AS active_ms,
+       CAST(floor((epoch_us(g.end_time) - epoch_us(g.start_time)) / 1000.0) AS BIGINT) + d.dwell_ms AS dwell_ms
+FROM games g JOIN dwell d USING (session_id, game_no)
+"""
+
+IDLE_TIME_SQL = GAMES_CTE_SQL + """
+, last_activity AS (
+  SELECT n.session_id, n.game_no, g.end_time, max(n.event_time) AS last_time
+  FROM numbered n JOIN games g USING (session_id, game_no)
+  WHERE g.end_time IS NOT NULL AND n.event_type IN ('game_start', 'word_typed_correct', 'word_typed_incorrect')
+    AND n.event_time <= g.end_time
+  GROUP BY n.session_id, n.game_no, g.end_time
+)
+SELECT session_id, game_no,
+       CAST(floor((epoch_us(end_time) - epoch_us(last_time)) / 1000.0) AS BIGINT) AS gap_ms,
+       CASE WHEN floor((epoch_us(end_time) - epoch_us(last_time)) / 1000.0) > 5000
+            THEN CAST(floor((epoch_us(end_time) - epoch_us(last_time)) / 1000.0) AS BIGINT) ELSE 0 END AS idle_ms
+FROM last_activity
+"""
+
+GAME_TOTALS_SQL = GAMES_CTE_SQL + """
+, points AS (
+  SELECT session_id, game_no, event_type, event_time, event_id, j,
+         CASE WHEN event_type = 'word_typed_correct' AND json_type(j, '$.metadata.word') = 'VARCHAR'
+                   AND json_type(j, '$.metadata.current_speed') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN length(json_extract_string(j, '$.metadata.word'))
+                   * CAST(floor(CAST(json_extract(j, '$.metadata.current_speed') AS DOUBLE)) AS BIGINT) END AS pts
+  FROM numbered WHERE game_no >= 1
+), first_over AS (
+  SELECT session_id, game_no,
+         CASE WHEN json_type(j, '$.metadata.final_score') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.metadata.final_score') AS BIGINT) END AS reported_score,
+         CASE WHEN json_type(j, '$.metadata.words_typed') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.metadata.words_typed') AS BIGINT) END AS reported_typed,
+         CASE WHEN json_type(j, '$.metadata.words_missed') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.metadata.words_missed') AS BIGINT) END AS reported_missed,
+         row_number() OVER (PARTITION BY session_id, game_no ORDER BY event_time, event_id) AS rn
+  FROM points WHERE event_type = 'game_over'
+)
+SELECT p.session_id, p.game_no, CAST(coalesce(sum(p.pts), 0) AS BIGINT) AS score,
+       count(*) FILTER (WHERE p.event_type = 'word_typed_correct') AS typed,
+       count(*) FILTER (WHERE p.event_type = 'word_missed') AS missed,
+       any_value(o.reported_score) AS reported_score, any_value(o.reported_typed) AS reported_typed,
+       any_value(o.reported_missed) AS reported_missed
+FROM points p LEFT JOIN (SELECT * FROM first_over WHERE rn = 1) o USING (session_id, game_no)
+GROUP BY p.session_id, p.game_no
+"""
