@@ -275,7 +275,7 @@ SELECT session_id, game_no,
 FROM last_activity
 """
 
-GAME_TOTALS_SQL = GAMES_CTE_SQL + """
+GAME_TOTALS_CTE_SQL = GAMES_CTE_SQL + """
 , points AS (
   SELECT session_id, game_no, event_type, event_time, event_id, j,
          CASE WHEN event_type = 'word_typed_correct' AND json_type(j, '$.metadata.word') = 'VARCHAR'
@@ -293,12 +293,28 @@ GAME_TOTALS_SQL = GAMES_CTE_SQL + """
               THEN CAST(json_extract(j, '$.metadata.words_missed') AS BIGINT) END AS reported_missed,
          row_number() OVER (PARTITION BY session_id, game_no ORDER BY event_time, event_id) AS rn
   FROM points WHERE event_type = 'game_over'
+), totals AS (
+  SELECT p.session_id, p.game_no, CAST(coalesce(sum(p.pts), 0) AS BIGINT) AS score,
+         count(*) FILTER (WHERE p.event_type = 'word_typed_correct') AS typed,
+         count(*) FILTER (WHERE p.event_type = 'word_missed') AS missed,
+         any_value(o.reported_score) AS reported_score, any_value(o.reported_typed) AS reported_typed,
+         any_value(o.reported_missed) AS reported_missed, bool_or(p.event_type = 'game_over') AS has_over
+  FROM points p LEFT JOIN (SELECT * FROM first_over WHERE rn = 1) o USING (session_id, game_no)
+  GROUP BY p.session_id, p.game_no
 )
-SELECT p.session_id, p.game_no, CAST(coalesce(sum(p.pts), 0) AS BIGINT) AS score,
-       count(*) FILTER (WHERE p.event_type = 'word_typed_correct') AS typed,
-       count(*) FILTER (WHERE p.event_type = 'word_missed') AS missed,
-       any_value(o.reported_score) AS reported_score, any_value(o.reported_typed) AS reported_typed,
-       any_value(o.reported_missed) AS reported_missed
-FROM points p LEFT JOIN (SELECT * FROM first_over WHERE rn = 1) o USING (session_id, game_no)
-GROUP BY p.session_id, p.game_no
+"""
+
+GAME_TOTALS_SQL = GAME_TOTALS_CTE_SQL + """
+SELECT session_id, game_no, score, typed, missed, reported_score, reported_typed, reported_missed FROM totals
+"""
+
+GAME_TOTALS_AUDIT_SQL = GAME_TOTALS_CTE_SQL + """
+SELECT session_id, game_no, list_filter([
+         CASE WHEN reported_score IS NULL OR score <> reported_score THEN 'score' END,
+         CASE WHEN reported_typed IS NULL OR typed <> reported_typed THEN 'typed' END,
+         CASE WHEN reported_missed IS NULL OR missed <> reported_missed THEN 'missed' END],
+       lambda x: x IS NOT NULL) AS mismatched
+FROM totals
+WHERE has_over AND (reported_score IS NULL OR score <> reported_score OR reported_typed IS NULL
+                    OR typed <> reported_typed OR reported_missed IS NULL OR missed <> reported_missed)
 """

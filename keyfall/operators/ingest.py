@@ -89,3 +89,22 @@ def request_lines(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(is_obj, _header("country_header")).alias("country"),
         F.when(is_obj, _header("region_header")).alias("region"),
         line.alias("line"), *keep)
+
+
+# The geo enrichment stated in SQL over a view ``ingest_requests`` (DuckDB dialect), used by the tests.
+ENRICH_GEO_SQL = """
+WITH parsed AS (
+  SELECT request_id, country_header, region_header, TRY_CAST(body AS JSON) AS j FROM ingest_requests
+), events AS (
+  SELECT request_id, country_header, region_header, CAST(j AS JSON[]) AS evs FROM parsed
+  WHERE json_type(j) = 'ARRAY'
+), exploded AS (
+  SELECT request_id, country_header, region_header, generate_subscripts(evs, 1) - 1 AS event_index,
+         unnest(evs) AS e FROM events
+)
+SELECT request_id, CAST(event_index AS BIGINT) AS event_index, json_extract_string(e, '$.event_id') AS event_id,
+       json_extract_string(e, '$.web_context.timezone') AS timezone,
+       json_extract_string(e, '$.web_context.language') AS language,
+       coalesce(country_header, 'UNKNOWN') AS country, coalesce(region_header, 'UNKNOWN') AS region
+FROM exploded
+"""

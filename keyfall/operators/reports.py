@@ -238,6 +238,23 @@ def visible_words_decode(attempts: DataFrame) -> DataFrame:
                            (count == F.col("visible_words_count")).alias("count_matches"))
 
 
+VISIBLE_WORDS_DECODE_SQL = """
+WITH decoded AS (
+  SELECT attempt_id, processing_timestamp, visible_words_count,
+         CASE WHEN visible_words IS NULL THEN NULL WHEN starts_with(visible_words, '[') THEN 'json'
+              ELSE 'comma' END AS format,
+         CASE WHEN visible_words IS NULL THEN NULL
+              WHEN starts_with(visible_words, '[') THEN TRY_CAST(TRY_CAST(visible_words AS JSON) AS VARCHAR[])
+              WHEN visible_words = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(visible_words, ',') END AS words
+  FROM attempts
+)
+SELECT attempt_id, processing_timestamp, format, words, CAST(len(words) AS INTEGER) AS words_count,
+       CAST(len(words) AS BIGINT) = visible_words_count AS count_matches
+FROM decoded
+"""
+
+
 def typing_time_quantiles(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC day: count and approximate p50, p90, p99 of typing time of correct attempts.
 
