@@ -79,6 +79,13 @@ FROM attempts a JOIN catalog c ON a.intended_word = c.word
 GROUP BY c.lang, a.intended_word ORDER BY c.lang, cnt DESC
 """
 
+WORD_ACCURACY_REPORT_SQL = """
+SELECT c.lang, a.intended_word, COUNT(*) AS tries, ROUND(AVG(a.match_ratio) * 100, 1) AS accuracy_pct
+FROM attempts a JOIN catalog c ON a.intended_word = c.word
+WHERE c.lang IN ('en', 'ko')
+GROUP BY c.lang, a.intended_word ORDER BY c.lang, tries DESC
+"""
+
 UNCATALOGED_WORDS_SQL = """
 SELECT intended_word, COUNT(*) AS attempts FROM attempts
 WHERE intended_word IS NOT NULL AND intended_word NOT IN (SELECT word FROM catalog)

@@ -36,3 +36,33 @@ def normalize_timestamps(raw_lines: DataFrame) -> DataFrame:
     ts = normalize_value(v, "$.timestamp")
     return parsed.filter(present).select("file_path", "line_no", jsonv.get_text(v, "$.timestamp").alias("raw_value"),
                                          ts.alias("ts"), day_label(ts).alias("label"))
+
+
+# The same reading stated in SQL over a view ``raw_lines`` (DuckDB dialect), used by the tests.
+def _normalize_sql() -> str:
+    from keyfall.operators.envelope import ENVELOPE_CTE_SQL
+    return ENVELOPE_CTE_SQL + """
+, raw_values AS (
+  SELECT file_path, line_no, event_time, json_type(j, '$.timestamp') AS t,
+         CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp')
+              ELSE CAST(json_extract(j, '$.timestamp') AS VARCHAR) END AS raw_value
+  FROM tagged WHERE is_object AND json_type(j, '$.timestamp') IS NOT NULL AND json_type(j, '$.timestamp') <> 'NULL'
+), numbers AS (
+  SELECT *, CASE WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                   OR (t = 'VARCHAR' AND regexp_full_match(raw_value, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'))
+                 THEN TRY_CAST(raw_value AS DECIMAL(38, 6)) END AS num,
+            t IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              OR (t = 'VARCHAR' AND regexp_full_match(raw_value, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')) AS numeric
+  FROM raw_values
+), instants AS (
+  SELECT file_path, line_no, raw_value,
+         CASE WHEN numeric THEN CASE WHEN num > 10000000000 THEN make_timestamp(CAST(floor(num * 1000) AS BIGINT))
+                                     ELSE make_timestamp(CAST(floor(num * 1000000) AS BIGINT)) END
+              ELSE CAST(timezone('UTC', event_time) AS TIMESTAMP) END AS ts
+  FROM numbers
+)
+SELECT file_path, line_no, raw_value, ts, coalesce(strftime(ts, '%b %-d'), '-') AS label FROM instants
+"""
+
+
+NORMALIZE_TIMESTAMPS_SQL = _normalize_sql()
