@@ -70,20 +70,20 @@ def word_stats(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("cnt").cast("long").alias("cnt"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
     return (out.select("lang", "intended_word", "cnt",
                        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_match_ratio"))
-            .orderBy("lang", F.col("cnt").desc()))
+            .orderBy(F.col("lang").asc_nulls_last(), F.col("cnt").desc(), F.col("intended_word").asc_nulls_last()))
 
 
 WORD_STATS_SQL = """
 SELECT c.lang, a.intended_word, COUNT(*) AS cnt, AVG(a.match_ratio) AS avg_match_ratio
 FROM attempts a JOIN catalog c ON a.intended_word = c.word
-GROUP BY c.lang, a.intended_word ORDER BY c.lang, cnt DESC
+GROUP BY c.lang, a.intended_word ORDER BY c.lang NULLS LAST, cnt DESC, a.intended_word NULLS LAST
 """
 
 WORD_ACCURACY_REPORT_SQL = """
 SELECT c.lang, a.intended_word, COUNT(*) AS tries, ROUND(AVG(a.match_ratio) * 100, 1) AS accuracy_pct
 FROM attempts a JOIN catalog c ON a.intended_word = c.word
 WHERE c.lang IN ('en', 'ko')
-GROUP BY c.lang, a.intended_word ORDER BY c.lang, tries DESC
+GROUP BY c.lang, a.intended_word ORDER BY c.lang NULLS LAST, tries DESC, a.intended_word NULLS LAST
 """
 
 UNCATALOGED_WORDS_SQL = """
@@ -98,7 +98,7 @@ def word_accuracy_report(stats: DataFrame) -> DataFrame:
     return (stats.filter(F.col("lang").isin("en", "ko"))
             .select("lang", "intended_word", F.col("cnt").alias("tries"),
                     F.round(F.col("avg_match_ratio") * 100, 1).alias("accuracy_pct"))
-            .orderBy("lang", F.col("tries").desc()))
+            .orderBy(F.col("lang").asc_nulls_last(), F.col("tries").desc(), F.col("intended_word").asc_nulls_last()))
 
 
 def uncataloged_words(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -112,11 +112,12 @@ def uncataloged_words(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
 def players_by_country(sessions: DataFrame) -> DataFrame:
     """Exact distinct session ids per country, most first."""
     return (sessions.groupBy("country").agg(F.count_distinct("session_id").alias("players"))
-            .orderBy(F.col("players").desc()))
+            .orderBy(F.col("players").desc(), F.col("country").asc_nulls_last()))
 
 
 PLAYERS_BY_COUNTRY_SQL = """
-SELECT country, COUNT(DISTINCT session_id) AS players FROM sessions GROUP BY country ORDER BY players DESC
+SELECT country, COUNT(DISTINCT session_id) AS players FROM sessions GROUP BY country
+ORDER BY players DESC, country NULLS LAST
 """
 
 

@@ -58,11 +58,11 @@ def quarantine_errors_by_type(quarantine_files: DataFrame) -> DataFrame:
     """Error types over every stored error record, most frequent first."""
     errs = quarantine_files.select(F.explode("validation_errors").alias("e"))
     return (errs.groupBy(F.col("e.error_type").alias("error_type")).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.col("count").desc()))
+            .orderBy(F.col("count").desc(), F.col("error_type").asc_nulls_last()))
 
 
 QUARANTINE_ERRORS_BY_TYPE_SQL = """
 SELECT e.error_type AS error_type, COUNT(*) AS count
 FROM (SELECT UNNEST(validation_errors) AS e FROM quarantine_batches)
-GROUP BY 1 ORDER BY count DESC
+GROUP BY 1 ORDER BY count DESC, error_type NULLS LAST
 """
