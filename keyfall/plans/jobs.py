@@ -54,91 +54,112 @@ def _catalog(spark, root):
 
 # ------------------------------------------------------------ validation
 def validate_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Tag every raw event line valid or invalid by the envelope rules, with rule codes."""
     return envelope.validate_envelope(_raw(spark, root))
 
 
 def validate_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Check envelope-valid events against the per-type payload rules (strict mode)."""
     return payload.validate_metadata(_raw(spark, root))
 
 
 def split_valid_invalid(spark: SparkSession, root: str) -> DataFrame:
+    """Route every raw event line to exactly one side, valid or invalid."""
     return quality.split_valid_invalid(_raw(spark, root))
 
 
 def validation_errors(spark: SparkSession, root: str) -> DataFrame:
+    """One error record per invalid raw line in the five-field error shape."""
     return quality.validation_errors(_raw(spark, root))
 
 
 def validation_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Total, valid and invalid raw lines and the valid rate."""
     return quality.validation_metrics(_raw(spark, root))
 
 
 def failure_rate_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Per 6-hour load batch: invalid share and whether it is above the alert threshold."""
     return quality.failure_rate_alert(_raw(spark, root))
 
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Validation errors counted by error type."""
     return quality.error_summary(_raw(spark, root))
 
 
 def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per 6-hour load batch: valid events, session rows and attempt rows it produces."""
     return quality.batch_row_counts(_raw(spark, root))
 
 
 def session_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per load batch, the sessions holding the largest share of valid events."""
     return quality.session_skew_report(_raw(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events that arrived after their event day, per event day and landing day."""
     return quality.late_arrivals(_raw(spark, root))
 
 
 def timestamp_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw string timestamp tested against the accepted ISO-8601 form."""
     return envelope.timestamp_validity(_raw(spark, root))
 
 
 def parse_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every envelope-valid line with its parsed UTC event time."""
     return envelope.parse_event_time(_raw(spark, root))
 
 
 def dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct valid event id, from its first-landed copy."""
     return envelope.dedup_events(_raw(spark, root))
 
 
 def duplicate_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids found on two or more valid lines, with copy and file counts."""
     return envelope.duplicate_event_audit(_raw(spark, root))
 
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Raw timestamp values read as ISO text or epoch numbers, with a day label."""
     from keyfall.operators.timestamps import normalize_timestamps as _norm
     return _norm(_raw(spark, root))
 
 
 # ------------------------------------------------------------ curated tables
 def build_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Session rows as the live load builds them: every game over paired with every start."""
     return curate.build_sessions(_staged_valid(spark, root), run_time)
 
 
 def build_sessions_per_game(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """One session row per game: its start paired with its first game over."""
     return games.build_sessions_per_game(_staged_events(spark, root), run_time)
 
 
 def build_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """One attempts row per valid typed-word event."""
     return curate.build_attempts(envelope.valid_events(_raw(spark, root)), run_time)
 
 
 def sessions_sink(spark: SparkSession, root: str, run_time=None, batch_id: str | None = "0") -> DataFrame:
+    """Store built sessions by game-over date and batch id; returns rows per partition."""
     rows = curate.build_sessions(_staged_valid(spark, root), run_time)
     return sinks.sessions_sink(rows, scratch_path(spark, "sessions"), batch_id)
 
 
 def attempts_sink(spark: SparkSession, root: str, run_time=None, batch_id: str | None = "0") -> DataFrame:
+    """Store built attempts by event date and batch id; returns rows per partition."""
     rows = curate.build_attempts(envelope.valid_events(_raw(spark, root)), run_time)
     return sinks.attempts_sink(rows, scratch_path(spark, "attempts"), batch_id)
 
 
 def quarantine_sink(spark: SparkSession, root: str, batch_timestamp=None, batch_id: str = "0",
                     strict: bool = False) -> DataFrame:
+    """Store every invalid raw line with its error record under the batch date."""
     errors = quality.error_records(quality.tag_lines(_raw(spark, root), strict))
     rows = sinks.quarantine_rows(errors, curate.run_time_column(batch_timestamp), batch_id)
     return sinks.quarantine_sink(rows, scratch_path(spark, "quarantine"))
@@ -146,33 +167,39 @@ def quarantine_sink(spark: SparkSession, root: str, batch_timestamp=None, batch_
 
 def run_batch(spark: SparkSession, root: str, after=None, until=None, run_time=None, batch_id: str = "0",
               strict: bool = False) -> DataFrame:
+    """Scheduled load of a landing window: validate, build, store and report the batch figures."""
     return _run_batch(spark, _raw(spark, root), scratch_path(spark, "batch"), after, until, run_time,
                       batch_id, strict)
 
 
 def upsert_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Merge per-game sessions from the raw lines into the sessions table."""
     new_rows = games.build_sessions_per_game(_staged_events(spark, root), run_time).drop("game_no")
     merged = merge_sessions(read_table(spark, root, "sessions"), new_rows)
     return sinks.write_table(merged, scratch_path(spark, "sessions_merged"))
 
 
 def upsert_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Merge attempts from the raw lines into the attempts table by attempt id."""
     new_rows = curate.build_attempts(_events(spark, root), run_time)
     merged = merge_attempts(read_table(spark, root, "attempts"), new_rows)
     return sinks.write_table(merged, scratch_path(spark, "attempts_merged"))
 
 
 def raw_zone_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw lines out as one gzip JSON-lines object per file path."""
     target = scratch_path(spark, "raw_zone")
     manifest = write_raw_objects(_raw(spark, root), target)
     return sinks.write_table(manifest, f"{target}/_manifest")
 
 
 def incremental_file_scan(spark: SparkSession, root: str, after=None, until=None) -> DataFrame:
+    """Raw files that landed in a window after the progress cursor."""
     return R.incremental_file_scan(_raw(spark, root), after, until)
 
 
 def lookback_scan(spark: SparkSession, root: str, as_of=None, days: int = R.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Raw files of the day folders in the last days before an as-of date."""
     raw = _raw(spark, root)
     if as_of is None:
         as_of = raw.select(F.max(R.path_date(F.col("file_path")))).first()[0]
@@ -181,83 +208,103 @@ def lookback_scan(spark: SparkSession, root: str, as_of=None, days: int = R.DEFA
 
 # ------------------------------------------------------------ games and typing
 def assign_games(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with its game number within its session."""
     return games.assign_games(_staged_events(spark, root))
 
 
 def game_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: recomputed score, words typed and missed beside the reported figures."""
     return games.game_totals(_staged_events(spark, root)).drop("_has_over")
 
 
 def game_totals_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Games whose reported totals disagree with the recomputed ones."""
     return games.game_totals_audit(_staged_events(spark, root))
 
 
 def game_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: start, first game over, active and page-dwell milliseconds."""
     return games.game_timing(_staged_events(spark, root))
 
 
 def idle_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per finished game: the trailing idle gap, counted only above five seconds."""
     return games.idle_time(_staged_events(spark, root))
 
 
 def unfinished_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games that started but logged no game over."""
     return games.unfinished_games(_staged_events(spark, root))
 
 
 def attempts_by_game_language(spark: SparkSession, root: str) -> DataFrame:
+    """Games, correct and wrong attempts and accuracy per game language."""
     return games.attempts_by_game_language(_staged_events(spark, root))
 
 
 def game_end_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Why each finished game ended: misses, exhausted word list or timeout."""
     return games.game_end_reason(_staged_events(spark, root), _catalog(spark, root))
 
 
 def judge_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed correctness of each submitted word, ignoring case."""
     return typing_metrics.judge_attempts(_events(spark, root))
 
 
 def closest_match(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed closest visible word, shared prefix and ratio for each wrong attempt."""
     return typing_metrics.closest_match(_events(spark, root))
 
 
 def infer_intended_word(spark: SparkSession, root: str) -> DataFrame:
+    """The word each wrong attempt most likely aimed at."""
     return typing_metrics.infer_intended_word(_events(spark, root))
 
 
 def prefix_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Visible words each attempt is a prefix of, and typed progress."""
     return typing_metrics.prefix_candidates(_events(spark, root))
 
 
 def score_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Points for each correct word: length times the floor of the speed."""
     return typing_metrics.score_attempts(_events(spark, root))
 
 
 def attempt_judgement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted words whose logged outcome contradicts the recomputation."""
     return typing_metrics.attempt_judgement_audit(_events(spark, root))
 
 
 def match_fields_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Wrong attempts whose logged match fields differ from the recomputation."""
     return typing_metrics.match_fields_audit(_events(spark, root))
 
 
 def word_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per word: spawns, correct typings, misses and miss rate."""
     return typing_metrics.word_outcomes(_events(spark, root))
 
 
 # ------------------------------------------------------------ word catalog
 def extract_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every quoted literal of the word-list sources after removing comments."""
     return C.extract_words(read_table(spark, root, "word_lists"))
 
 
 def dedupe_words(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed, non-empty words, first occurrence per language."""
     return C.dedupe_words(C.extract_words(read_table(spark, root, "word_lists")))
 
 
 def build_word_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The word catalog: id, language, word and length."""
     return _catalog(spark, root)
 
 
 def catalog_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalog by language, replacing a language's rows on reseed."""
     return sinks.catalog_sink(_catalog(spark, root), scratch_path(spark, "word_catalog"))
 
 
@@ -278,82 +325,102 @@ def _attempts(spark, root):
 
 
 def top_rankings(spark: SparkSession, root: str, k: int = reports.DEFAULT_TOP_K) -> DataFrame:
+    """The session rows with the highest final score."""
     return reports.top_rankings(_sessions(spark, root), k)
 
 
 def leaderboard(spark: SparkSession, root: str, k: int = reports.DEFAULT_TOP_K) -> DataFrame:
+    """The top rankings as numbered rows with a start-date label and score."""
     return reports.leaderboard(_sessions(spark, root), k)
 
 
 def word_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mistakes per catalog word and language with the mean match ratio."""
     return reports.word_stats(_attempts(spark, root), _catalog(spark, root))
 
 
 def word_accuracy_report(spark: SparkSession, root: str) -> DataFrame:
+    """English and Korean word statistics with accuracy as a percentage."""
     return reports.word_accuracy_report(reports.word_stats(_attempts(spark, root), _catalog(spark, root)))
 
 
 def uncataloged_words(spark: SparkSession, root: str) -> DataFrame:
+    """Intended words that no catalog language contains."""
     return reports.uncataloged_words(_attempts(spark, root), _catalog(spark, root))
 
 
 def dashboard_data(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard response: leaderboard rows and word-accuracy rows."""
     return reports.dashboard_data(_sessions(spark, root), _attempts(spark, root), _catalog(spark, root))
 
 
 def players_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct players per country, most first."""
     return reports.players_by_country(_sessions(spark, root))
 
 
 def approx_players_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct players per country (HyperLogLog++)."""
     return reports.approx_players_by_country(_sessions(spark, root))
 
 
 def avg_score_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Mean final score per browser locale."""
     return reports.avg_score_by_language(_sessions(spark, root))
 
 
 def session_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Session rows, countries, words typed and missed."""
     return reports.session_totals(_sessions(spark, root))
 
 
 def correctness_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts by session country and outcome."""
     return reports.correctness_by_country(_sessions(spark, root), _attempts(spark, root))
 
 
 def sessions_without_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Session rows whose session id has no attempt."""
     return reports.sessions_without_attempts(_sessions(spark, root), _attempts(spark, root))
 
 
 def attempts_without_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Session ids with attempts but no sessions row."""
     return reports.attempts_without_sessions(_sessions(spark, root), _attempts(spark, root))
 
 
 def avg_visible_on_mistakes(spark: SparkSession, root: str) -> DataFrame:
+    """Mean number of visible words on wrong attempts."""
     return reports.avg_visible_on_mistakes(_attempts(spark, root))
 
 
 def attempts_by_correctness(spark: SparkSession, root: str) -> DataFrame:
+    """Attempt count and mean visible words per outcome."""
     return reports.attempts_by_correctness(_attempts(spark, root))
 
 
 def top_mistakes(spark: SparkSession, root: str, k: int = reports.DEFAULT_MISTAKES_K) -> DataFrame:
+    """The most frequent (attempted word, closest match) pairs among wrong attempts."""
     return reports.top_mistakes(_attempts(spark, root), k)
 
 
 def visible_words_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Stored visible-word text read back into a list, with its format."""
     return reports.visible_words_decode(_attempts(spark, root))
 
 
 def typing_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile typing time per day."""
     return reports.typing_time_quantiles(_attempts(spark, root))
 
 
 def dedup_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The attempts table with one row per attempt id, from its first load."""
     return reports.dedup_attempts(_attempts(spark, root))
 
 
 def dedup_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions table with one row per game."""
     return reports.dedup_sessions(_sessions(spark, root))
 
 
@@ -363,26 +430,32 @@ def _legacy(spark, root):
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy events with every nested field as its own column."""
     return curate.flatten_events(_legacy(spark, root))
 
 
 def events_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Store flat legacy events by event day; returns rows per partition."""
     return sinks.events_sink(curate.flatten_events(_legacy(spark, root)), scratch_path(spark, "events"))
 
 
 def migrate_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Sessions backfilled from legacy events, one per session id."""
     return curate.migrate_sessions(_legacy(spark, root), run_time)
 
 
 def migrate_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Attempts backfilled from legacy events in the migration format."""
     return curate.migrate_attempts(_legacy(spark, root), run_time)
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy events per day and type, newest day first."""
     return legacy.daily_event_counts(curate.flatten_events(_legacy(spark, root)))
 
 
 def frequent_mistakes(spark: SparkSession, root: str, min_count: int = legacy.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Frequent (attempted, closest match) pairs among wrong legacy events."""
     return legacy.frequent_mistakes(curate.flatten_events(_legacy(spark, root)), min_count)
 
 
@@ -399,23 +472,28 @@ def _quarantine(spark, root):
 
 
 def quarantine_scan(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Quarantined events of one day or all days, with their error records."""
     return Q.quarantine_scan(_quarantine(spark, root), day)
 
 
 def quarantine_total(spark: SparkSession, root: str) -> DataFrame:
+    """Files, invalid counts and listed events over all quarantine files."""
     return Q.quarantine_total(_quarantine(spark, root))
 
 
 def quarantine_errors_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Error types over all quarantine files, most frequent first."""
     return Q.quarantine_errors_by_type(_quarantine(spark, root))
 
 
 def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined events re-validated, with whether each is valid now."""
     return _replay(_quarantine(spark, root))
 
 
 # ------------------------------------------------------------ ingest
 def enrich_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Every event of every request with the server geo headers."""
     return ingest.enrich_geo(read_table(spark, root, "ingest_requests"))
 
 
