@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
-
 def sub(v: Column, path: str) -> Column:
     """The variant at ``path`` (NULL when the path is absent)."""
     return F.variant_get(v, path, "variant")
@@ -24,7 +21,9 @@ def json_type(v: Column, path: str = "$") -> Column:
     """Spark's type name of the JSON value at ``path``.
 
     'OBJECT<...>', 'ARRAY<...>', 'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE',
-    'BOOLEAN', 'VOID' for a JSON null, or NULL when the path is absent.
+    'BOOLEAN', 'VOID' for a JSON null, or NULL when the path is absent.  It
+    builds a schema string per row, so the hot paths use the cheaper probes
+    below; this one serves rarely evaluated branches such as error records.
     """
     target = v if path == "$" else sub(v, path)
     return F.schema_of_variant(target)
