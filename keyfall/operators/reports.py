@@ -335,6 +335,22 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+def daily_active_players(sessions: DataFrame) -> DataFrame:
+    """Exact distinct players per UTC day of game start and country, over the deduplicated sessions.
+
+    Rows without a start time are left out; a NULL country forms its own group.
+    """
+    games = dedup_sessions(sessions).filter(F.col("game_start_timestamp").isNotNull())
+    return games.groupBy(utc_date(F.col("game_start_timestamp")).alias("date"), "country").agg(
+        F.count_distinct("session_id").alias("players"))
+
+
+DAILY_ACTIVE_PLAYERS_SQL = DEDUP_SESSIONS_SQL.replace("SELECT * EXCLUDE (rn) FROM (", "WITH games AS (SELECT * EXCLUDE (rn) FROM (", 1).rstrip() + """)
+SELECT CAST(timezone('UTC', game_start_timestamp) AS DATE) AS date, country, COUNT(DISTINCT session_id) AS players
+FROM games WHERE game_start_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def dashboard_data(sessions: DataFrame, attempts: DataFrame, catalog: DataFrame,
                    k: int = DEFAULT_TOP_K) -> DataFrame:
     """The dashboard response: leaderboard rows and word-accuracy rows in one frame.

@@ -282,6 +282,11 @@ def match_fields_audit(spark: SparkSession, root: str) -> DataFrame:
     return typing_metrics.match_fields_audit(_events(spark, root))
 
 
+def word_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog word and language: spawns, misses, correct typings and median typing time."""
+    return typing_metrics.word_difficulty(_events(spark, root), _catalog(spark, root))
+
+
 def word_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per word: spawns, correct typings, misses and miss rate."""
     return typing_metrics.word_outcomes(_events(spark, root))
@@ -419,6 +424,11 @@ def dedup_attempts(spark: SparkSession, root: str) -> DataFrame:
     return reports.dedup_attempts(_attempts(spark, root))
 
 
+def daily_active_players(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct players per UTC day of game start and country."""
+    return reports.daily_active_players(_sessions(spark, root))
+
+
 def dedup_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The sessions table with one row per game."""
     return reports.dedup_sessions(_sessions(spark, root))
