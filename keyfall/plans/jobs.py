@@ -313,11 +313,13 @@ def catalog_sink(spark: SparkSession, root: str) -> DataFrame:
     return sinks.catalog_sink(_catalog(spark, root), scratch_path(spark, "word_catalog"))
 
 
-def seed_word_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Seed the catalog twice into the same folder: the second run must change nothing."""
-    target = scratch_path(spark, "word_catalog")
-    sinks.catalog_sink(_catalog(spark, root), target)
-    return sinks.catalog_sink(_catalog(spark, root), target)
+def seed_word_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Seed the word catalog from the word-list sources into ``target`` (a fresh folder by default).
+
+    Seeding again with the same texts leaves the stored catalog unchanged: each language's
+    partition is replaced, never appended to.
+    """
+    return sinks.catalog_sink(_catalog(spark, root), target or scratch_path(spark, "word_catalog"))
 
 
 # ------------------------------------------------------------ reports

@@ -153,3 +153,11 @@ def test_batch_on_zone_lists_only_window_folders(spark, raw):
     empty = run_batch_on_zone(spark, zone, scratch_path(spark, "t_ze"), "2030-01-01T00:00:00Z",
                               "2030-01-01T06:00:00Z").first()
     assert (empty.files, empty.lines) == (0, 0)
+
+
+def test_seed_word_catalog_job_is_idempotent(spark, data_dir):
+    from keyfall.plans import jobs
+    target = scratch_path(spark, "t_seed")
+    first = sorted(map(tuple, jobs.seed_word_catalog(spark, f"{data_dir}/sf0.01", target).collect()))
+    second = sorted(map(tuple, jobs.seed_word_catalog(spark, f"{data_dir}/sf0.01", target).collect()))
+    assert first == second and len(first) == len({(r[1], r[2]) for r in first})
