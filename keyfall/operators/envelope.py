@@ -37,17 +37,19 @@ def v() -> Column:
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy parsing when the scan is too coarse.
+    """Spread rows over the cluster before CPU-heavy parsing when the scan is far too coarse.
 
     A large raw zone scans as thousands of splits and is returned unchanged
-    (no shuffle).  A small input stored as one Parquet row group scans as a
-    single task; it is round-robin redistributed so parsing uses every core.
+    (no shuffle).  Only a scan giving at most a quarter of the cluster's
+    parallelism -- such as a small input stored as one Parquet row group,
+    which scans as a single task -- is round-robin redistributed, so parsing
+    uses every core; moderately split inputs are not worth a full shuffle.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * 4 > target:
         return df
     return df.repartition(target)
 
