@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfall.llm import byte_bpe
+from keyfall.llm import byte_bpe, line_labels, simhash
 from keyfall.sources.tables import read_table
 
 
@@ -20,3 +20,15 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
     return (byte_bpe.decode(digested, vocabulary)
             .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document over 4-word shingles and group those linked at 4 or fewer differing bits."""
+    grouped = simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4, max_distance=4)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, share of content lines and verdict for every document."""
+    docs = read_table(spark, root, "documents")
+    return line_labels.quality_rules(docs, line_labels.fit(docs, read_table(spark, root, "labels")))
