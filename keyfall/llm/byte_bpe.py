@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import islice
 
@@ -28,8 +29,8 @@ LOOKAHEAD = 2
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Entries kept by each of a worker's caches; a full cache starts again from empty.
 CACHE_ENTRIES = 400_000
-# Matches joined at once, which bounds the memory that one very long text takes.
-MATCHES_PER_BLOCK = 1_000_000
+# Characters of text that are cut and encoded together; a longer text is encoded in steps.
+BLOCK_CHARS = 1 << 21
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -130,6 +131,17 @@ class Piece:
         for end in range(len(self.last), len(self.data) + 1):
             self.last.append(self._last_token(end))
 
+    def become(self, data: bytes) -> None:
+        """Change to other data, keeping what holds for the prefix that both share."""
+        shared = 0
+        for old, new in zip(self.data, data):
+            if old != new:
+                break
+            shared += 1
+        self.data = data[:shared]
+        del self.last[shared + 1:]
+        self.append(data[shared:])
+
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of bytes start to end, computing again only what the edit changes.
 
@@ -159,35 +171,50 @@ class Piece:
         return ids[::-1]
 
 
-class _PieceCache(dict):
-    """Packed token ids by piece of text, computed when first asked for."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(Piece(self.vocabulary, piece.encode()).token_ids(), "<u4").tobytes()
-        if len(piece) <= 64:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
 class Encoder:
     """Encodes texts to packed ids (little-endian unsigned 32-bit) and decodes them."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
-        self.cache = _PieceCache(vocabulary)
-
-    def encode(self, text: str) -> bytes:
-        if len(text) <= MATCHES_PER_BLOCK:
-            return b"".join(map(self.cache.__getitem__, self.pattern.findall(text)))
-        matches = (m.group() for m in self.pattern.finditer(text))
-        blocks = iter(lambda: b"".join(map(self.cache.__getitem__, islice(matches, MATCHES_PER_BLOCK))), b"")
-        return b"".join(blocks)
+        self.packed: dict[str, bytes] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces not met before, in order, so that each only adds to the prefix it shares with the last."""
+        new = pieces.difference(self.packed)
+        if len(self.packed) + len(new) > CACHE_ENTRIES:
+            self.packed.clear()
+            new = pieces
+        state = Piece(self.vocabulary)
+        for piece in sorted(new):
+            state.become(piece.encode())
+            self.packed[piece] = array("I", state.token_ids()).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        out: list[bytes] = []
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            if len(text) > BLOCK_CHARS:
+                out += self._joined(waiting)
+                waiting, size = [], 0
+                matches = (m.group() for m in self.pattern.finditer(text))
+                out.append(b"".join(iter(lambda: self._joined([list(islice(matches, BLOCK_CHARS))])[0], b"")))
+                continue
+            waiting.append(self.pattern.findall(text))
+            size += len(text)
+            if size > BLOCK_CHARS:
+                out += self._joined(waiting)
+                waiting, size = [], 0
+        return out + self._joined(waiting)
+
+    def _joined(self, texts: list[list[str]]) -> list[bytes]:
+        self.learn(set().union(*texts))
+        return [b"".join(map(self.packed.__getitem__, pieces)) for pieces in texts]
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Packed ids of one match of the pattern."""
+        return self._joined([[piece]])[0]
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
@@ -217,7 +244,7 @@ class EncodedText:
         ends, ids, tail = self.ends[:keep], self.ids[:keep], len(self.ends)
         for match in self.encoder.pattern.finditer(self.text, ends[-1] if ends else 0):
             ends.append(match.end())
-            ids.append(self.encoder.cache[match.group()])
+            ids.append(self.encoder.encode_piece(match.group()))
             if match.end() in old:
                 tail = old[match.end()] + 1
                 break
@@ -257,7 +284,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks)
         for batch in batches:
-            packed = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
+            packed = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64())],
                 [id_col, "token_ids", "n_tokens"])

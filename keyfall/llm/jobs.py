@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfall.llm import byte_bpe, line_labels, simhash
+from keyfall.llm import byte_bpe, line_labels, quality_model, simhash, sketches, url_filter
+from keyfall.llm.labelled import is_held_out
 from keyfall.sources.tables import read_table
 
 
@@ -32,3 +33,30 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, share of content lines and verdict for every document."""
     docs = read_table(spark, root, "documents")
     return line_labels.quality_rules(docs, line_labels.fit(docs, read_table(spark, root, "labels")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Train the quality classifier on labels that are not held out and score every document."""
+    docs = read_table(spark, root, "documents")
+    scored = quality_model.score(docs, quality_model.fit(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def document_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document and its half-edited text, and compare them and the next document."""
+    texts = sketches.with_edited(read_table(spark, root, "documents"))
+    sketched = texts.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        sketches.sketch(F.col("text")).alias("own"), sketches.sketch(F.col("edited")).alias("edited"),
+        sketches.sketch(F.coalesce("next_text", F.lit(""))).alias("next"))
+    return sketched.select(
+        "doc_id", "n_chars", "edited_sha256", sketches.as_text(F.col("own")).alias("fingerprint"),
+        sketches.as_text(F.col("edited")).alias("edited_fingerprint"),
+        sketches.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
+        sketches.resemblance(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the URL of every page by the rules, then by the character models."""
+    judged = url_filter.judge_urls(read_table(spark, root, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio")
