@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfall.llm import byte_bpe, line_labels, quality_model, simhash, sketches, url_filter
+from keyfall.llm import (byte_bpe, line_labels, quality_model, repeats, simhash, sketches, templates,
+                         url_filter)
 from keyfall.llm.labelled import is_held_out
 from keyfall.sources.tables import read_table
 
@@ -60,3 +61,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge the URL of every page by the rules, then by the character models."""
     judged = url_filter.judge_urls(read_table(spark, root, "pages"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several places, by document and word numbers."""
+    return repeats.repeated_passages(read_table(spark, root, "documents")).drop("row")
+
+
+def line_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return templates.drop_recurring_lines(read_table(spark, root, "documents"), count_col="dropped_lines")

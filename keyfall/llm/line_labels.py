@@ -59,8 +59,7 @@ class MeasuredBlock:
         self.n_symbols = _sums(_IS_SYMBOL[data], offsets)
         self.n_repeat_words = _sums(_in_repeated_windows(hashes, row_of_word), first_word)
 
-        breaks = np.flatnonzero(data == 10) + 1
-        line_edges = np.unique(np.concatenate([offsets, breaks]))
+        line_edges = block.line_edges()
         words_before = np.searchsorted(starts, line_edges)
         used = np.diff(words_before) > 0
         line_starts, line_ends = line_edges[:-1][used], line_edges[1:][used]

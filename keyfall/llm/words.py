@@ -15,7 +15,7 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 21
 # Bytes hashed at once.
 HASH_BYTES = 1 << 19
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = 0x9E3779B97F4A7C15
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -28,9 +28,9 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def powers(count: int) -> np.ndarray:
-    """The first ``count`` powers of an odd multiplier, modulo 2**64."""
-    out = np.full(count, _MULTIPLIER)
+def powers(count: int, base: int = MULTIPLIER) -> np.ndarray:
+    """The first ``count`` powers of an odd number, modulo 2**64."""
+    out = np.full(count, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
@@ -60,6 +60,10 @@ class TextBlock:
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def line_edges(self) -> np.ndarray:
+        """Start of every line and, at the end, the end of the last; lines end after a newline or with their row."""
+        return np.unique(np.concatenate([self.offsets, np.flatnonzero(self.data == 10) + 1]))
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span; spans are in order, not empty, and don't overlap."""
         out, at = np.empty(len(starts), np.uint64), 0
