@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfall.llm import (byte_bpe, line_labels, quality_model, repeats, simhash, sketches, templates,
+from keyfall.llm import (byte_bpe, chat, line_labels, packing, quality_model, repeats, simhash, sketches, templates,
                          url_filter)
 from keyfall.llm.labelled import is_held_out
 from keyfall.sources.tables import read_table
@@ -71,3 +71,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def line_templates(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return templates.drop_recurring_lines(read_table(spark, root, "documents"), count_col="dropped_lines")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of 8,192 bytes, as a model that reads bytes takes them."""
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "source", F.octet_length("text").alias("n_tokens"), packing.text_cluster().alias("cluster"))
+    return packing.pack_documents(docs, capacity=8192)
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation, rendered once for each speaker with that speaker as the assistant."""
+    return chat.rotate_speakers(read_table(spark, root, "conversations"))

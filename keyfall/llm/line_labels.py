@@ -192,6 +192,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineModel:
     return train(runs, lengths, np.array([row.label for row in sample]))
 
 
+def judge(block: TextBlock, model: LineModel) -> tuple[MeasuredBlock, np.ndarray, np.ndarray, np.ndarray]:
+    """Measures of a block, and for each row whether the plain counts reject it, its content share and the verdict."""
+    found, share = MeasuredBlock(block), np.zeros(block.rows)
+    for row, (start, end) in enumerate(zip(found.first_line, found.first_line[1:])):
+        if end > start:
+            content = model.label(found.measures[start:end])
+            share[row] = found.line_words[start:end][content].sum() / found.n_words[row]
+    failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEATED_PERCENT * found.n_words)
+    return found, failed, share, ~failed & (share >= MIN_CONTENT_SHARE)
+
+
 def quality_rules(docs: DataFrame, model: LineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and verdict for every document.
 
@@ -207,21 +218,26 @@ def quality_rules(docs: DataFrame, model: LineModel, id_col: str = "doc_id", tex
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                found = MeasuredBlock(block)
-                share = np.zeros(block.rows)
-                for row, (start, end) in enumerate(zip(found.first_line, found.first_line[1:])):
-                    if end > start:
-                        content = model.label(found.measures[start:end])
-                        share[row] = found.line_words[start:end][content].sum() / found.n_words[row]
-                failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words
-                                                        > MAX_REPEATED_PERCENT * found.n_words)
+                found, failed, share, kept = judge(block, model)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, block.rows),
                      *(pa.array(getattr(found, name).astype(np.int64)) for name in names),
-                     pa.array(failed), pa.array(share), pa.array(~failed & (share >= MIN_CONTENT_SHARE))],
+                     pa.array(failed), pa.array(share), pa.array(kept)],
                     [id_col, *names, "base_failed", "content_share", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     counts = ", ".join(f"{name} bigint" for name in names)
     return docs.select(id_col, F.col(text_col).alias("_text")).mapInArrow(
         judged, f"`{id_col}` {kind}, {counts}, base_failed boolean, content_share double, kept boolean")
+
+
+def drop_rejected(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text the quality rules keep, with all columns."""
+    text = docs.columns.index(text_col)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(text)):
+                yield batch.slice(block.first_row, block.rows).filter(pa.array(judge(block, model)[-1]))
+
+    return docs.mapInArrow(filtered, docs.schema)

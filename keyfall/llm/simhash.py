@@ -193,3 +193,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     labels = staged(firsts.join(linked, "simhash", "left")
                     .select("simhash", F.coalesce("smallest", "first").alias("component_id")), "component_ids")
     return hashed.join(labels, "simhash").select(id_col, "simhash", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, with all columns: the one with the smallest id.
+
+    Rows without an id only stay if their group has no other.
+    """
+    row = F.xxhash64(id_col, text_col)
+    keyed = docs.select(F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), row.alias("row"))
+                        .alias("key"), F.col(text_col).alias("text"))
+    grouped = near_duplicates(keyed, shingle_words, max_distance, "key", "text")
+    first = grouped.where(F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key.row").alias("_row"))
+    return (docs.withColumn("_row", row).join(staged(first.distinct(), "kept_rows"), "_row", "left_semi")
+            .dropDuplicates(["_row"]).select(*docs.columns))
