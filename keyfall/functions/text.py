@@ -73,7 +73,7 @@ def closest_match(attempted: Column, words: Column) -> Column:
 
     empty = F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).alias("chars"),
                      F.lit(0.0).alias("ratio"))
-    return F.when(F.coalesce(F.size(words), F.lit(0)) <= 0, empty).otherwise(F.aggregate(scored, init, step))
+    return F.when(F.coalesce(F.array_size(words), F.lit(0)) <= 0, empty).otherwise(F.aggregate(scored, init, step))
 
 
 def intended_word(attempted: Column, words: Column) -> Column:
@@ -82,7 +82,7 @@ def intended_word(attempted: Column, words: Column) -> Column:
     scored = F.transform(words, lambda w, i: F.struct(common_prefix_length(a, F.lower(w)).alias("p"),
                                                       i.alias("i"), w.alias("w")))
     best = F.array_max(scored)
-    return F.when(F.coalesce(F.size(words), F.lit(0)) > 0,
+    return F.when(F.coalesce(F.array_size(words), F.lit(0)) > 0,
                   F.when(best["p"] >= 1, best["w"]))
 
 

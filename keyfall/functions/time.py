@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})"
-               r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$")
+               r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?\z")
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -43,11 +43,6 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(shape_ok, F.try_to_timestamp(zoned))
 
 
-def is_iso_timestamp(text: Column) -> Column:
-    """True when the text is in the accepted ISO form and names a real instant."""
-    return F.coalesce(parse_iso_utc(text).isNotNull(), F.lit(False))
-
-
 def _floor_micros(ts: Column, unit: int) -> Column:
     m = F.unix_micros(ts)
     return m - F.pmod(m, F.lit(unit))

@@ -1,8 +1,8 @@
 """Curated tables built from validated events, and the legacy-table migration.
 
 * ``build_sessions`` pairs every game_over with every game_start of the same
-  session_id, as the live load does (replays multiply rows).  Hot sessions are
-  salted so the quadratic pairs of one session spread over many tasks.
+  session_id, as the live load does (replays multiply rows).  The pairs of a
+  busy session spread over many tasks.
 * ``build_attempts`` projects typed-word events to the attempts layout.
 * ``flatten_events``, ``migrate_sessions`` and ``migrate_attempts`` read the
   old wide, nested event table.
@@ -19,7 +19,7 @@ from keyfall.functions.encode import words_to_comma, words_to_json
 from keyfall.functions.time import parse_iso_utc
 from keyfall.operators.envelope import (ATTEMPT_TYPES, ctx_string, filter_event_types, md_double, md_long,
                                         md_string, md_words)
-from keyfall.operators.skew import salted_join
+from keyfall.operators.skew import join_pairs
 
 SESSION_COLUMNS = ["session_id", "game_start_timestamp", "game_over_timestamp", "timezone", "language",
                    "country", "region", "final_score", "words_typed", "words_missed", "final_speed",
@@ -55,19 +55,24 @@ def game_over_projection() -> list[Column]:
     return cols
 
 
-def build_sessions(events: DataFrame, run_time=None, salt_buckets: int = 64) -> DataFrame:
-    """Every valid game_over joined with every valid game_start of its session_id."""
+def build_sessions(events: DataFrame, run_time=None, within: tuple[str, ...] = ()) -> DataFrame:
+    """Every valid game_over joined with every valid game_start of its session_id.
+
+    ``within`` names further columns, such as ``file_path``, that both must share.
+    """
+    keys = [*within, "session_id"]
     overs = filter_event_types(events, ["game_over"]).select(
-        "session_id", "event_id", F.col("event_time").alias("game_over_timestamp"), *game_over_projection())
+        *keys, "event_id", F.col("event_time").alias("game_over_timestamp"), *game_over_projection())
     starts = filter_event_types(events, ["game_start"]).select(
-        "session_id", F.col("event_time").alias("game_start_timestamp"))
-    pairs = salted_join(overs, starts, "session_id", F.col("event_id"), buckets=salt_buckets)
+        *keys, "event_id", F.col("event_time").alias("game_start_timestamp"))
+    pairs = join_pairs(overs.withColumnRenamed("event_id", "_over"),
+                       starts.withColumnRenamed("event_id", "_start"), keys)
     return pairs.select(*[c if c != "processing_timestamp" else run_time_column(run_time).alias(c)
                           for c in SESSION_COLUMNS])
 
 
-def build_attempts(events: DataFrame, run_time=None) -> DataFrame:
-    """One attempts row per valid word_typed_correct / word_typed_incorrect event."""
+def build_attempts(events: DataFrame, run_time=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One attempts row per valid word_typed_correct / word_typed_incorrect event, with the ``keep`` columns."""
     typed = filter_event_types(events, ATTEMPT_TYPES)
     return typed.select(
         F.col("event_id").alias("attempt_id"),
@@ -84,7 +89,7 @@ def build_attempts(events: DataFrame, run_time=None) -> DataFrame:
         md_long("chars_matched").alias("chars_matched"),
         md_double("match_ratio").alias("match_ratio"),
         md_string("intended_word").alias("intended_word"),
-        run_time_column(run_time).alias("processing_timestamp"),
+        run_time_column(run_time).alias("processing_timestamp"), *keep,
     )
 
 

@@ -36,22 +36,17 @@ def v() -> Column:
     return F.col(V)
 
 
+PARSE_PARTITIONS = "spark.keyfall.parsePartitions"
+
+
 def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy parsing when the scan is far too coarse.
+    """Deal rows to as many tasks as the session setting ``spark.keyfall.parsePartitions`` says, if it is set.
 
-    A large raw zone scans as thousands of splits and is returned unchanged
-    (no shuffle).  Only a scan giving at most a quarter of the cluster's
-    parallelism -- such as a small input stored as one Parquet row group,
-    which scans as a single task -- is round-robin redistributed, so parsing
-    uses every core; moderately split inputs are not worth a full shuffle.
+    A raw zone of many files is read by many tasks and needs no setting.  Set
+    it where the lines come from few large row groups, each read by one task.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 > target:
-        return df
-    return df.repartition(target)
+    count = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df if df.isStreaming or not count else df.repartition(int(count))
 
 
 def event_lines(raw_lines: DataFrame) -> DataFrame:
@@ -73,6 +68,26 @@ def materialize(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*cols))))
 
 
+def allow_repeated_names(df: DataFrame) -> None:
+    """Let the session parse objects with a repeated name, keeping its last value, as browsers do."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_line(lines: DataFrame) -> DataFrame:
+    """Add ``_v``, the one JSON value that makes up the line, or NULL.
+
+    The parser stops after the first value.  So that text after it is noticed,
+    the line is parsed as the first of two elements: the second must be the
+    mark put there.
+    """
+    allow_repeated_names(lines)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"<end>"]')))
+    parsed = materialize(lines, pair.alias("_pair"))
+    alone = (F.try_variant_get("_pair", "$[1]", "string") == "<end>") & F.variant_get(
+        "_pair", "$[2]", "variant").isNull()
+    return materialize(parsed, F.when(alone, F.variant_get("_pair", "$[0]", "variant")).alias(V)).drop("_pair")
+
+
 def parse_envelope(lines: DataFrame) -> DataFrame:
     """Parse each line and tag it with envelope rule codes.
 
@@ -80,7 +95,7 @@ def parse_envelope(lines: DataFrame) -> DataFrame:
     and ``timestamp`` (each the line's value when it is a JSON string, else
     NULL), ``event_time`` (parsed UTC instant), ``error_codes`` and ``is_valid``.
     """
-    parsed = materialize(lines, F.try_parse_json(F.col("line")).alias(V))
+    parsed = parse_line(lines)
     parsed = materialize(
         parsed,
         jsonv.get_string(v(), "$.event_id").alias("event_id"),

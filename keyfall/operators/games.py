@@ -145,8 +145,7 @@ def game_end_reason(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Why each finished game ended: 'missed', 'completed' or 'timeout'.
 
     ``list_size`` is the catalog size of the language of the game's first
-    spawned word.  The catalog is a word dimension of bounded size (one row per
-    distinct word of the word lists), so it is broadcast.
+    spawned word.
     """
     spawn_word = F.when(F.col("event_type") == "word_spawn", md_string("word"))
     games = number_games(events, [spawn_word.alias("_spawn_word")]).filter(F.col("game_no") >= 1)
@@ -160,7 +159,7 @@ def game_end_reason(events: DataFrame, catalog: DataFrame) -> DataFrame:
     sizes = catalog.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
     word_lang = (catalog.select("word", "lang").join(sizes, "lang")
                  .groupBy("word").agg(F.min_by("_size", "lang").alias("list_size")))
-    out = agg.join(F.broadcast(word_lang), agg["_first_word"] == word_lang["word"], "left")
+    out = agg.join(word_lang, agg["_first_word"] == word_lang["word"], "left")
     list_size = F.coalesce(F.col("list_size"), F.lit(0))
     reason = (F.when(F.col("misses") >= MISS_LIMIT, F.lit("missed"))
               .when((list_size > 0) & (F.col("spawns") >= list_size), F.lit("completed"))

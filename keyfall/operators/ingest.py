@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keyfall.functions.encode import explode_indexed
 from keyfall.functions import jsonv
 from keyfall.functions.time import iso_utc_text, utc_date
+from keyfall.operators.envelope import allow_repeated_names
 
 UNKNOWN = "UNKNOWN"
 CLIENT_CONTEXT = ("timezone", "language")
@@ -42,6 +43,7 @@ def wrap_events(records: DataFrame, payload_fields: list[str]) -> DataFrame:
 
 def _request_events(requests: DataFrame) -> DataFrame:
     """One row per event of each request whose body is a JSON array, with its position."""
+    allow_repeated_names(requests)
     body = F.try_parse_json(F.col("body"))
     events = F.when(F.coalesce(jsonv.json_type(body).startswith("ARRAY"), F.lit(False)),
                     F.try_variant_get(body, "$", "array<variant>"))
@@ -73,9 +75,12 @@ def request_lines(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     e = F.col("_e")
     fields = F.try_variant_get(e, "$", "map<string,variant>")
     is_obj = jsonv.is_object(e)
-    ctx = F.to_variant_object(F.struct(
-        *[jsonv.get_text(e, f"$.web_context.{f}").alias(f) for f in CLIENT_CONTEXT],
-        _header("country_header").alias("country"), _header("region_header").alias("region")))
+    sent = F.coalesce(F.try_variant_get(e, "$.web_context", "map<string,variant>"),
+                      F.create_map().cast("map<string,variant>"))
+    ctx = F.to_variant_object(F.map_concat(
+        F.map_filter(sent, lambda k, x: ~k.isin("country", "region")),
+        F.create_map(F.lit("country"), _header("country_header").cast("variant"),
+                     F.lit("region"), _header("region_header").cast("variant"))))
     rebuilt = F.map_concat(F.map_filter(fields, lambda k, x: k != "web_context"),
                            F.create_map(F.lit("web_context"), ctx))
     line = F.when(is_obj, F.to_json(rebuilt)).otherwise(F.to_json(e))

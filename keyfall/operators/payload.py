@@ -28,7 +28,7 @@ PAYLOAD_RULES: dict[str, list[tuple[str, str, bool, tuple[str, float] | None]]]
     "word_typed_correct": [("word", "word", True, None), ("time_to_type_ms", "int", True, (">=", 0)),
                            ("current_speed", "num", True, (">", 0))],
     "word_typed_incorrect": [("attempted", "text100", True, None), ("available_words", "str_list", False, None),
-                             ("closest_match", "str", False, None), ("chars_matched", "int", False, (">=", 0)),
+                             ("chars_matched", "int", False, (">=", 0)),
                              ("match_ratio", "num", False, ("[0,1]", 0))],
     "word_missed": [("word", "word", True, None), ("speed", "num", True, (">", 0))],
     "game_over": [("final_score", "int", True, (">=", 0)), ("words_typed", "int", True, (">=", 0)),
@@ -47,11 +47,11 @@ def _number_value(path: str, integral: bool) -> tuple[Column, Column]:
     if integral:
         num_ok = jsonv.is_integer_number(v, path) | (
             jsonv.is_number(v, path) & (as_num == F.floor(as_num)))
-        str_ok = F.coalesce(text.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+        str_ok = F.coalesce(text.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
         value = F.when(num_ok, as_num).when(str_ok, text.try_cast("double"))
     else:
         num_ok = jsonv.is_number(v, path)
-        str_ok = F.coalesce(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), F.lit(False))
+        str_ok = F.coalesce(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), F.lit(False))
         value = F.when(num_ok, as_num).when(str_ok, text.try_cast("double"))
     return (num_ok | str_ok), value
 

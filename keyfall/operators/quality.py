@@ -231,3 +231,52 @@ SELECT CAST(event_time AS DATE) AS event_date, CAST(landed_at AS DATE) AS landed
 FROM tagged WHERE len(error_codes) = 0 AND CAST(event_time AS DATE) < CAST(landed_at AS DATE)
 GROUP BY 1, 2
 """
+
+
+# Validation rules by version: each gives the codes or fields that fail, given the parsed line.
+RULE_VERSIONS = {
+    1: lambda: F.col("error_codes"),
+    2: lambda: F.when(F.col("is_valid"), F.col("failed_fields")).otherwise(F.col("error_codes")),
+}
+
+
+def rule_change_impact(raw_lines: DataFrame, current: int = 1, proposed: int = 2) -> DataFrame:
+    """Events whose verdict differs between two versions of the rules, counted by failing rule."""
+    judged = with_strict(parse_envelope(event_lines(raw_lines))).select(
+        "event_type", "landed_at", RULE_VERSIONS[current]().alias("_now"), RULE_VERSIONS[proposed]().alias("_then"))
+    rejected = (F.size("_now") == 0) & (F.size("_then") > 0)
+    accepted = (F.size("_now") > 0) & (F.size("_then") == 0)
+    changed = judged.select(
+        F.when(rejected, "rejected").when(accepted, "accepted").alias("change"), "event_type", "landed_at",
+        F.explode(F.when(rejected, F.col("_then")).otherwise(F.col("_now"))).alias("rule"))
+    return changed.where("change is not null").groupBy("change", "event_type", "rule").agg(
+        F.count(F.lit(1)).alias("events"), F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+
+
+def schema_drift(raw_lines: DataFrame) -> DataFrame:
+    """Per event type, every field and JSON type seen at the top level and in metadata and web_context."""
+    parsed = parse_envelope(event_lines(raw_lines)).where(~F.array_contains("error_codes", "not_object"))
+
+    def fields(path: str, parent: str) -> Column:
+        entries = F.map_entries(F.try_variant_get(V, path, "map<string,variant>"))
+        return F.coalesce(F.transform(entries, lambda e: F.struct(
+            F.lit(parent).alias("parent"), e["key"].alias("field"), _json_kind(e["value"]).alias("json_type"))),
+            F.array().cast("array<struct<parent:string,field:string,json_type:string>>"))
+
+    seen = parsed.select("event_type", "landed_at", F.explode(F.concat(
+        fields("$", ""), fields("$.metadata", "metadata"), fields("$.web_context", "web_context"))).alias("f"))
+    counts = seen.groupBy("event_type", "f").agg(
+        F.count(F.lit(1)).alias("events"), F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+    lines = parsed.groupBy(F.col("event_type").alias("_type")).agg(F.count(F.lit(1)).alias("_lines"))
+    return counts.join(lines, F.col("event_type").eqNullSafe(F.col("_type"))).select(
+        "event_type", "f.parent", "f.field", "f.json_type", "events", (F.col("events") / F.col("_lines")).alias("share"),
+        "first_landed", "last_landed")
+
+
+def _json_kind(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null', from the first character of the JSON text."""
+    first = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    return (F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))

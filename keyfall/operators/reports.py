@@ -239,7 +239,7 @@ GROUP BY session_id
 def visible_words_decode(attempts: DataFrame) -> DataFrame:
     """The stored visible-word text read back into a list, with its format."""
     words = words_decode(F.col("visible_words"))
-    count = F.size(words).cast("int")
+    count = F.array_size(words).cast("int")
     return attempts.select("attempt_id", "processing_timestamp",
                            words_format(F.col("visible_words")).alias("format"), words.alias("words"),
                            count.alias("words_count"),

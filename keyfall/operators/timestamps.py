@@ -15,7 +15,7 @@ from keyfall.functions import jsonv
 from keyfall.functions.time import day_label, epoch_to_instant, parse_iso_utc
 from keyfall.operators.envelope import V, event_lines
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def normalize_value(v: Column, path: str) -> Column:

@@ -8,13 +8,18 @@ sub-folder per run and return what they stored, read back.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfall.operators import catalog as C
-from keyfall.operators import curate, envelope, games, ingest, legacy, payload, quality, reports, typing_metrics
+from keyfall.operators import (curate, envelope, games, ingest, legacy, loading, payload, quality, reports, trends,
+                               typing_metrics)
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.operators.replay import replay_quarantine as _replay
+from keyfall.plans.batch import load_games as _load_games
 from keyfall.plans.batch import run_batch as _run_batch
 from keyfall.session import scratch_path
 from keyfall.sinks import tables as sinks
@@ -23,29 +28,39 @@ from keyfall.sources import quarantine as Q
 from keyfall.sources import raw_zone as R
 from keyfall.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark, root):
     return read_table(spark, root, "raw_lines")
 
 
-def _events(spark, root):
-    """Envelope-valid events with repeated event_ids reduced to their first copy."""
-    return envelope.distinct_valid_events(_raw(spark, root))
+def _events(spark, root, payload=envelope.EVENT_TYPES):
+    """Envelope-valid events with repeated event_ids reduced to their first copy.
 
+    ``payload`` names the event types whose fields the job reads; the parsed
+    form of all others is left out before copies are brought together.
+    """
+    kept = F.when(F.col("event_type").isin(*payload), F.col(envelope.V)).alias(envelope.V)
+    events = envelope.valid_events(_raw(spark, root)).select(
+        "file_path", "landed_at", "line_no", "event_id", "session_id", "event_type", "event_time",
+        *([kept] if payload else []))
+    return envelope.first_copies(events).drop("file_path", "landed_at", "line_no")
 
-STAGED_COLUMNS = ["file_path", "landed_at", "line_no", "_v", "event_id", "session_id", "event_type", "timestamp",
-                  "event_time"]
 
+def _staged_events(spark, root, payload=()):
+    """``_events``, parsed once and staged for jobs that use them in several branches.
 
-def _staged_events(spark, root):
-    """First-copy valid events, parsed once and staged for jobs that use them in several branches."""
-    return sinks.stage(_events(spark, root).select(*STAGED_COLUMNS), scratch_path(spark, "events"))
+    Staged folders stand below the session's shared folder and can go when the job's result is stored.
+    """
+    return sinks.stage(_events(spark, root, payload), scratch_path(spark, "events"))
 
 
-def _staged_valid(spark, root):
-    """All valid event lines (copies kept), parsed once and staged."""
-    return sinks.stage(envelope.valid_events(_raw(spark, root)).select(*STAGED_COLUMNS),
-                       scratch_path(spark, "valid_events"))
+def _staged_ends(spark, root):
+    """All valid game starts and game overs (copies kept), parsed once and staged."""
+    ends = envelope.filter_event_types(envelope.valid_events(_raw(spark, root)), ["game_start", "game_over"])
+    return sinks.stage(ends.select("event_id", "session_id", "event_type", "event_time", envelope.V),
+                       scratch_path(spark, "game_ends"))
 
 
 def _catalog(spark, root):
@@ -132,12 +147,12 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ curated tables
 def build_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
     """Session rows as the live load builds them: every game over paired with every start."""
-    return curate.build_sessions(_staged_valid(spark, root), run_time)
+    return curate.build_sessions(_staged_ends(spark, root), run_time)
 
 
 def build_sessions_per_game(spark: SparkSession, root: str, run_time=None) -> DataFrame:
     """One session row per game: its start paired with its first game over."""
-    return games.build_sessions_per_game(_staged_events(spark, root), run_time)
+    return games.build_sessions_per_game(_staged_events(spark, root, ("game_over",)), run_time)
 
 
 def build_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
@@ -147,7 +162,7 @@ def build_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
 
 def sessions_sink(spark: SparkSession, root: str, run_time=None, batch_id: str | None = "0") -> DataFrame:
     """Store built sessions by game-over date and batch id; returns rows per partition."""
-    rows = curate.build_sessions(_staged_valid(spark, root), run_time)
+    rows = curate.build_sessions(_staged_ends(spark, root), run_time)
     return sinks.sessions_sink(rows, scratch_path(spark, "sessions"), batch_id)
 
 
@@ -162,7 +177,7 @@ def quarantine_sink(spark: SparkSession, root: str, batch_timestamp=None, batch_
     """Store every invalid raw line with its error record under the batch date."""
     errors = quality.error_records(quality.tag_lines(_raw(spark, root), strict))
     rows = sinks.quarantine_rows(errors, curate.run_time_column(batch_timestamp), batch_id)
-    return sinks.quarantine_sink(rows, scratch_path(spark, "quarantine"))
+    return sinks.quarantine_sink(rows, scratch_path(spark, "quarantine"), batch_id)
 
 
 def run_batch(spark: SparkSession, root: str, after=None, until=None, run_time=None, batch_id: str = "0",
@@ -172,16 +187,53 @@ def run_batch(spark: SparkSession, root: str, after=None, until=None, run_time=N
                       batch_id, strict)
 
 
+def load_games(spark: SparkSession, root: str, run_time=None, batch_id: str = "0") -> DataFrame:
+    """Load one session row per game, with every attempt tied to its game; returns the games with their attempts."""
+    events = _staged_events(spark, root, ("game_over", *envelope.ATTEMPT_TYPES))
+    return _load_games(_raw(spark, root), events, scratch_path(spark, "games"), run_time, batch_id)
+
+
+def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files whose attempts or finished games are missing from the stored tables."""
+    return loading.unloaded_files(_raw(spark, root), _attempts(spark, root), _sessions(spark, root))
+
+
+def rule_change_impact(spark: SparkSession, root: str, current: int = 1, proposed: int = 2) -> DataFrame:
+    """Landed events that another version of the validation rules would newly reject or accept, and why."""
+    return quality.rule_change_impact(_raw(spark, root), current, proposed)
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that each event type has carried, and when."""
+    return quality.schema_drift(_raw(spark, root))
+
+
+def slowest_words_by_language(spark: SparkSession, root: str, k: int = 10, n: int = 5) -> DataFrame:
+    """Per language, the catalog words that take longest to type, among words typed at least ``n`` times."""
+    return trends.slowest_words_by_language(_attempts(spark, root), _catalog(spark, root), k, n)
+
+
+def speed_and_error_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, error rate and mean speed per day."""
+    return trends.speed_and_error_trends(_attempts(spark, root))
+
+
+def mistyped_characters(spark: SparkSession, root: str) -> DataFrame:
+    """Which character players should have typed next in wrong attempts, and which one they typed."""
+    return trends.mistyped_characters(_attempts(spark, root))
+
+
 def upsert_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
     """Merge per-game sessions from the raw lines into the sessions table."""
-    new_rows = games.build_sessions_per_game(_staged_events(spark, root), run_time).drop("game_no")
+    new_rows = games.build_sessions_per_game(_staged_events(spark, root, ("game_over",)), run_time).drop("game_no")
     merged = merge_sessions(read_table(spark, root, "sessions"), new_rows)
     return sinks.write_table(merged, scratch_path(spark, "sessions_merged"))
 
 
 def upsert_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
     """Merge attempts from the raw lines into the attempts table by attempt id."""
-    new_rows = curate.build_attempts(_events(spark, root), run_time)
+    events = _staged_events(spark, root, envelope.ATTEMPT_TYPES)
+    new_rows = curate.build_attempts(events, run_time)
     merged = merge_attempts(read_table(spark, root, "attempts"), new_rows)
     return sinks.write_table(merged, scratch_path(spark, "attempts_merged"))
 
@@ -202,7 +254,7 @@ def lookback_scan(spark: SparkSession, root: str, as_of=None, days: int = R.DEFA
     """Raw files of the day folders in the last days before an as-of date."""
     raw = _raw(spark, root)
     if as_of is None:
-        as_of = raw.select(F.max(R.path_date(F.col("file_path")))).first()[0]
+        as_of = raw.select(F.coalesce(F.max(R.path_date(F.col("file_path"))), F.current_date())).first()[0]
     return R.lookback_scan(raw, as_of, days)
 
 
@@ -214,17 +266,17 @@ def assign_games(spark: SparkSession, root: str) -> DataFrame:
 
 def game_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per game: recomputed score, words typed and missed beside the reported figures."""
-    return games.game_totals(_staged_events(spark, root)).drop("_has_over")
+    return games.game_totals(_staged_events(spark, root, ("word_typed_correct", "game_over"))).drop("_has_over")
 
 
 def game_totals_audit(spark: SparkSession, root: str) -> DataFrame:
     """Games whose reported totals disagree with the recomputed ones."""
-    return games.game_totals_audit(_staged_events(spark, root))
+    return games.game_totals_audit(_staged_events(spark, root, ("word_typed_correct", "game_over")))
 
 
 def game_timing(spark: SparkSession, root: str) -> DataFrame:
     """Per game: start, first game over, active and page-dwell milliseconds."""
-    return games.game_timing(_staged_events(spark, root))
+    return games.game_timing(_staged_events(spark, root, ("game_start",)))
 
 
 def idle_time(spark: SparkSession, root: str) -> DataFrame:
@@ -239,57 +291,57 @@ def unfinished_games(spark: SparkSession, root: str) -> DataFrame:
 
 def attempts_by_game_language(spark: SparkSession, root: str) -> DataFrame:
     """Games, correct and wrong attempts and accuracy per game language."""
-    return games.attempts_by_game_language(_staged_events(spark, root))
+    return games.attempts_by_game_language(_staged_events(spark, root, ("game_start",)))
 
 
 def game_end_reason(spark: SparkSession, root: str) -> DataFrame:
     """Why each finished game ended: misses, exhausted word list or timeout."""
-    return games.game_end_reason(_staged_events(spark, root), _catalog(spark, root))
+    return games.game_end_reason(_staged_events(spark, root, ("word_spawn",)), _catalog(spark, root))
 
 
 def judge_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed correctness of each submitted word, ignoring case."""
-    return typing_metrics.judge_attempts(_events(spark, root))
+    return typing_metrics.judge_attempts(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def closest_match(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed closest visible word, shared prefix and ratio for each wrong attempt."""
-    return typing_metrics.closest_match(_events(spark, root))
+    return typing_metrics.closest_match(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def infer_intended_word(spark: SparkSession, root: str) -> DataFrame:
     """The word each wrong attempt most likely aimed at."""
-    return typing_metrics.infer_intended_word(_events(spark, root))
+    return typing_metrics.infer_intended_word(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def prefix_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Visible words each attempt is a prefix of, and typed progress."""
-    return typing_metrics.prefix_candidates(_events(spark, root))
+    return typing_metrics.prefix_candidates(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def score_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Points for each correct word: length times the floor of the speed."""
-    return typing_metrics.score_attempts(_events(spark, root))
+    return typing_metrics.score_attempts(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def attempt_judgement_audit(spark: SparkSession, root: str) -> DataFrame:
     """Submitted words whose logged outcome contradicts the recomputation."""
-    return typing_metrics.attempt_judgement_audit(_events(spark, root))
+    return typing_metrics.attempt_judgement_audit(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def match_fields_audit(spark: SparkSession, root: str) -> DataFrame:
     """Wrong attempts whose logged match fields differ from the recomputation."""
-    return typing_metrics.match_fields_audit(_events(spark, root))
+    return typing_metrics.match_fields_audit(_events(spark, root, envelope.ATTEMPT_TYPES))
 
 
 def word_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog word and language: spawns, misses, correct typings and median typing time."""
-    return typing_metrics.word_difficulty(_events(spark, root), _catalog(spark, root))
+    return typing_metrics.word_difficulty(_events(spark, root, ("word_spawn", "word_typed_correct", "word_missed")), _catalog(spark, root))
 
 
 def word_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per word: spawns, correct typings, misses and miss rate."""
-    return typing_metrics.word_outcomes(_events(spark, root))
+    return typing_metrics.word_outcomes(_events(spark, root, ("word_spawn", "word_typed_correct", "word_missed")))
 
 
 # ------------------------------------------------------------ word catalog
@@ -437,6 +489,13 @@ def dedup_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ legacy table
+def _appended(rows: DataFrame, sink, target: str) -> DataFrame:
+    """Append rows to the table at ``target`` under a batch id of their own and return them as stored."""
+    batch_id = f"migration-{uuid.uuid4().hex[:12]}"
+    sink(rows, target, batch_id, read_back=False)
+    return sinks.read_batch(rows.sparkSession, target, batch_id, rows.schema)
+
+
 def _legacy(spark, root):
     return read_table(spark, root, "legacy_events")
 
@@ -451,14 +510,18 @@ def events_sink(spark: SparkSession, root: str) -> DataFrame:
     return sinks.events_sink(curate.flatten_events(_legacy(spark, root)), scratch_path(spark, "events"))
 
 
-def migrate_sessions(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+def migrate_sessions(spark: SparkSession, root: str, run_time=None, target: str | None = None) -> DataFrame:
     """Sessions backfilled from legacy events, one per session id."""
-    return curate.migrate_sessions(_legacy(spark, root), run_time)
+    return _appended(curate.migrate_sessions(_legacy(spark, root), run_time), sinks.sessions_sink,
+                     target or scratch_path(spark, "sessions"))
 
 
-def migrate_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+def migrate_attempts(spark: SparkSession, root: str, run_time=None, target: str | None = None) -> DataFrame:
     """Attempts backfilled from legacy events in the migration format."""
-    return curate.migrate_attempts(_legacy(spark, root), run_time)
+    legacy_rows = _legacy(spark, root)
+    log.info("%d attempts skipped for a missing timestamp", curate.migrate_attempts_skipped(legacy_rows).first()[0])
+    return _appended(curate.migrate_attempts(legacy_rows, run_time), sinks.attempts_sink,
+                     target or scratch_path(spark, "attempts"))
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -500,6 +563,8 @@ def quarantine_errors_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined events re-validated, with whether each is valid now."""
+    from keyfall.plans.maintenance import replay_and_load as _replay_load
+    _replay_load(spark, _quarantine(spark, root), scratch_path(spark, "replay"))
     return _replay(_quarantine(spark, root))
 
 

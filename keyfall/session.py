@@ -8,7 +8,6 @@ unset (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,12 +25,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "keyfall", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "keyfall", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    """Create (or reuse) a session with the recommended settings.
+
+    Master and shuffle partitions stay as ``spark-submit`` or the cluster sets
+    them unless given here.
+    """
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -43,14 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one.  Only when nothing is configured, as in local runs, a
-    fresh folder is made and registered as the checkpoint folder.
+    cluster names one.  Only a local session without one gets a fresh folder,
+    registered as its checkpoint folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="keyfall-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -61,21 +68,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True for plain local paths (no URI scheme other than file:)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder when the path is local; object stores need none."""
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI of the file system that Spark itself opens for it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = system.makeQualified(jvm_path).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and "://" not in uri else uri

@@ -2,60 +2,88 @@
 
 Layout rules:
 
-* Rows are range-partitioned on (partition date, cluster keys) before the
-  write and sorted within each task, so each file covers a narrow, sorted key
-  range: Parquet min/max statistics then skip row groups on session_id, and
-  a busy day is spread over many tasks instead of one.
-* Given a ``batch_id``, it becomes a second partition column and the write
-  uses dynamic partition overwrite, so a retried batch replaces exactly its
-  own partitions and adds no duplicates.  Without a batch id the write appends.
-* An empty input writes nothing.
+* Rows are dealt to tasks by partition date and cluster keys and sorted within
+  each task, so Parquet statistics skip row groups on session_id.  The deal is
+  a rebalance: Spark splits what is too large for a task, even rows of one key,
+  and joins what is small, from the sizes that it measures.
+* Given a ``batch_id``, all rows of the batch stand in its own folder,
+  ``<table>/batch_id=<id>/``, which a rerun replaces as a whole, whatever days
+  it covers.  Without a batch id the write appends.
+* An empty input writes nothing, except that a rerun empties its batch.
 
 Every writer returns what it stored, read back from the target.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyfall.functions.time import utc_date
 from keyfall.operators.catalog import catalog_problems
 
 
+def batch_folder(path: str, batch_id: str) -> str:
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
+
+
+def _has_batch(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.schema("x int").parquet(folder)
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: str, schema: StructType) -> DataFrame:
+    """The stored rows of one batch; none if it was never stored."""
+    if not _has_batch(spark, batch_folder(path, batch_id)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(path, batch_id))
+
+
 def _write_partitioned(df: DataFrame, path: str, date_col: str, cluster: list[str], batch_id: str | None,
-                       fmt: str = "parquet") -> list[str]:
-    parts = [date_col]
-    out = df
-    if batch_id is not None:
-        out = out.withColumn("batch_id", F.lit(str(batch_id)))
-        parts.append("batch_id")
-    out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in parts + cluster])
-    out = out.sortWithinPartitions(*parts, *cluster)
-    writer = out.write.partitionBy(*parts).format(fmt)
-    if batch_id is not None:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                       fmt: str = "parquet") -> None:
+    """Write ``df`` below ``path`` by date, replacing the batch's folder when there is a batch id."""
+    dealt = df.hint("rebalance", date_col, *cluster).sortWithinPartitions(date_col, *cluster)
+    writer = dealt.write.partitionBy(date_col).format(fmt).option("partitionOverwriteMode", "static")
+    if batch_id is None:
+        writer.mode("append").save(path)
     else:
-        writer = writer.mode("append")
-    writer.save(path)
-    return parts
+        writer.mode("overwrite").save(batch_folder(path, batch_id))
 
 
-def _empty_counts(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
+def clear_batch(spark: SparkSession, path: str, batch_id: str | None, schema: StructType, date_col: str,
+                fmt: str = "parquet") -> None:
+    """Leave a batch that an earlier run stored without rows; does nothing if there is none."""
+    if batch_id is not None and _has_batch(spark, batch_folder(path, batch_id)):
+        _write_partitioned(spark.createDataFrame([], schema), path, date_col, [], batch_id, fmt)
 
 
-def _partition_counts(spark: SparkSession, df: DataFrame, path: str, parts: list[str], date_col: str,
-                      batch_id: str | None, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    stored = reader.load(path)
+def _stored_counts(df: DataFrame, path: str, date_col: str, batch_id: str | None) -> DataFrame:
+    """Rows of each partition just written, counted from the stored files."""
+    reader = df.sparkSession.read.schema(df.schema)
     if batch_id is not None:
-        stored = stored.filter(F.col("batch_id") == F.lit(str(batch_id)))
-    written = df.select(F.col(date_col)).distinct()
-    stored = stored.join(written, stored[date_col].eqNullSafe(written[date_col]), "left_semi")
-    return stored.groupBy(*parts).agg(F.count(F.lit(1)).alias("rows"))
+        stored = reader.parquet(batch_folder(path, batch_id))
+    else:
+        written = df.select(date_col).distinct()
+        stored = reader.parquet(path)
+        stored = stored.join(written, stored[date_col].eqNullSafe(written[date_col]), "left_semi")
+    return stored.groupBy(date_col).agg(F.count(F.lit(1)).alias("rows")).select(
+        date_col, F.lit(batch_id).cast("string").alias("batch_id"), "rows")
+
+
+def _sink(df: DataFrame, path: str, date_col: str, time_col: str, cluster: list[str], batch_id: str | None,
+          check_empty: bool, read_back: bool) -> DataFrame | None:
+    spark = df.sparkSession
+    dated = df.withColumn(date_col, utc_date(F.col(time_col)))
+    if check_empty and df.isEmpty():
+        clear_batch(spark, path, batch_id, dated.schema, date_col)
+        return spark.createDataFrame([], f"{date_col} date, batch_id string, rows bigint")
+    _write_partitioned(dated, path, date_col, cluster, batch_id)
+    return _stored_counts(dated, path, date_col, batch_id) if read_back else None
 
 
 def sessions_sink(df: DataFrame, path: str, batch_id: str | None = None,
@@ -65,44 +93,18 @@ def sessions_sink(df: DataFrame, path: str, batch_id: str | None = None,
     Callers that already know the input is non-empty and its size (the batch
     load) pass ``check_empty=False, read_back=False`` to skip two extra jobs.
     """
-    spark = df.sparkSession
-    if check_empty and df.isEmpty():
-        return _empty_counts(spark, "game_over_date date, batch_id string, rows bigint")
-    dated = df.withColumn("game_over_date", utc_date(F.col("game_over_timestamp")))
-    parts = _write_partitioned(dated, path, "game_over_date", ["session_id"], batch_id)
-    if not read_back:
-        return None
-    counts = _partition_counts(spark, dated, path, parts, "game_over_date", batch_id)
-    if batch_id is None:
-        counts = counts.withColumn("batch_id", F.lit(None).cast("string"))
-    return counts.select("game_over_date", "batch_id", F.col("rows").cast("long"))
+    return _sink(df, path, "game_over_date", "game_over_timestamp", ["session_id"], batch_id, check_empty, read_back)
 
 
 def attempts_sink(df: DataFrame, path: str, batch_id: str | None = None,
                   check_empty: bool = True, read_back: bool = True) -> DataFrame | None:
     """Store attempts partitioned by UTC date of timestamp, clustered by session_id, was_correct."""
-    spark = df.sparkSession
-    if check_empty and df.isEmpty():
-        return _empty_counts(spark, "event_date date, batch_id string, rows bigint")
-    dated = df.withColumn("event_date", utc_date(F.col("timestamp")))
-    parts = _write_partitioned(dated, path, "event_date", ["session_id", "was_correct"], batch_id)
-    if not read_back:
-        return None
-    counts = _partition_counts(spark, dated, path, parts, "event_date", batch_id)
-    if batch_id is None:
-        counts = counts.withColumn("batch_id", F.lit(None).cast("string"))
-    return counts.select("event_date", "batch_id", F.col("rows").cast("long"))
+    return _sink(df, path, "event_date", "timestamp", ["session_id", "was_correct"], batch_id, check_empty, read_back)
 
 
 def events_sink(flat: DataFrame, path: str) -> DataFrame:
     """Append flat legacy-style events by UTC event date, clustered by session_id, event_type."""
-    spark = flat.sparkSession
-    if flat.isEmpty():
-        return _empty_counts(spark, "event_date date, rows bigint")
-    dated = flat.withColumn("event_date", utc_date(F.col("timestamp")))
-    parts = _write_partitioned(dated, path, "event_date", ["session_id", "event_type"], None)
-    counts = _partition_counts(spark, dated, path, parts, "event_date", None)
-    return counts.select("event_date", F.col("rows").cast("long"))
+    return _sink(flat, path, "event_date", "timestamp", ["session_id", "event_type"], None, True, True).drop("batch_id")
 
 
 QUARANTINE_SCHEMA = ("source_file string, line_no bigint, event_id string, event_type string, "
@@ -119,23 +121,16 @@ def quarantine_rows(errors: DataFrame, batch_timestamp: Column, batch_id: str) -
         utc_date(batch_timestamp).alias("batch_date"))
 
 
-def quarantine_sink(rows: DataFrame, path: str, check_empty: bool = True,
+def quarantine_sink(rows: DataFrame, path: str, batch_id: str, check_empty: bool = True,
                     read_back: bool = True) -> DataFrame | None:
-    """Store quarantine rows as JSON under batch_date/batch_id, replacing a rerun batch's rows.
-
-    Bad lines are few, so they are hash-distributed and sorted within tasks
-    (no range sampling pass).
-    """
+    """Store a batch's quarantine rows as JSON by batch date, replacing all that an earlier run of it stored."""
     spark = rows.sparkSession
+    stored = rows.drop("batch_id")
     if check_empty and rows.isEmpty():
+        clear_batch(spark, path, batch_id, stored.schema, "batch_date", "json")
         return spark.createDataFrame([], QUARANTINE_SCHEMA) if read_back else None
-    (rows.repartition("batch_date", "batch_id", "source_file")
-     .sortWithinPartitions("source_file", "line_no")
-     .write.partitionBy("batch_date", "batch_id").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").json(path))
-    if not read_back:
-        return None
-    return read_quarantine(spark, path)
+    _write_partitioned(stored, path, "batch_date", ["source_file", "line_no"], batch_id, "json")
+    return read_quarantine(spark, path, batch_id=batch_id) if read_back else None
 
 
 def read_quarantine(spark: SparkSession, path: str, day=None, batch_id: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def quarantine_total(quarantine_files: DataFrame) -> DataFrame:
     return quarantine_files.agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("invalid_count"), F.lit(0)).cast("long").alias("invalid_total"),
-        F.coalesce(F.sum(F.coalesce(F.size("invalid_events"), F.lit(0))), F.lit(0)).cast("long")
+        F.coalesce(F.sum(F.coalesce(F.array_size("invalid_events"), F.lit(0))), F.lit(0)).cast("long")
         .alias("listed_events"))
 
 

@@ -9,10 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("raw_lines", "ingest_requests", "legacy_events", "sessions", "attempts",
-          "quarantine_batches", "word_lists")
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -20,9 +16,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table by name."""
     return spark.read.parquet(table_path(root, name))
-
-
-def register_views(spark: SparkSession, root: str, names: tuple[str, ...] = TABLES) -> None:
-    """Register the tables as temporary views so they can be queried with SQL."""
-    for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)

@@ -99,14 +99,13 @@ def test_all_pairs_pairing_multiplies(events):
     assert len(rows) == 2 * 3
 
 
-def test_salted_join_equals_plain_join(spark, events):
+def test_join_pairs_equals_plain_join_and_splits_busy_keys(spark, events):
     overs = events.filter(F.col("event_type") == "game_over").select("session_id", "event_id")
     starts = events.filter(F.col("event_type") == "game_start").select("session_id", F.col("event_id").alias("s"))
-    hot = skew.hot_keys(overs, "session_id", min_rows=2, max_keys=1)
-    salted = skew.salted_join(overs, starts, "session_id", F.col("event_id"), hot=hot, buckets=7)
+    assert "mon" in {r.session_id for r in skew.slice_counts(overs, starts, ["session_id"], 7).collect()}
+    sliced = skew.join_pairs(overs, starts, ["session_id"], 7)
     plain = overs.join(starts, "session_id")
-    assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
-    assert [r.session_id for r in hot.collect()] == ["mon"]
+    assert sorted(sliced.collect()) == sorted(plain.select(*sliced.columns).collect())
 
 
 def test_per_game_sessions(events):

@@ -43,7 +43,7 @@ def test_stored_quarantine_prunes_partitions(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/sf0.01/raw_lines.parquet")
     rows = sinks.quarantine_rows(quality.error_records(quality.tag_lines(raw)),
                                  F.lit("2026-03-01 00:00:00").cast("timestamp"), "b7")
-    sinks.quarantine_sink(rows, path)
+    sinks.quarantine_sink(rows, path, "b7")
     one = sinks.read_quarantine(spark, path, day="2026-03-01", batch_id="b7")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "batch_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
