@@ -78,7 +78,7 @@ class Vocabulary:
         return len(self.tokens[token]) == 1 or self.halves(token) is not None
 
     def follows(self, last: int, token: int) -> bool:
-        """Whether ``token`` can come after ``last`` (-1: at the start) in an encoding; the answer is kept in ``known``."""
+        """Whether ``token`` can come after ``last`` (-1: at the start) in an encoding; ``known`` keeps the answer."""
         if len(self.known) >= CACHE_ENTRIES:
             self.known.clear()
         follows = self.stands_alone(token) and (last < 0 or self.stable(last, token))

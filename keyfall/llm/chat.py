@@ -57,7 +57,8 @@ def rotate_speakers(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "
     of system turns alone have no speaker and no row.
     """
     said = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"),
-                        _plain(F.coalesce(role_col, F.lit(UNNAMED))).alias("role"), _plain(F.col(text_col)).alias("text"))
+                        _plain(F.coalesce(role_col, F.lit(UNNAMED))).alias("role"),
+                        _plain(F.col(text_col)).alias("text"))
     said = said.distinct().withColumn("alone", F.when(F.col("id").isNull(), F.xxhash64("turn", "role", "text")))
     said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("int"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")))

@@ -172,7 +172,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineModel:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 lines = MeasuredBlock(block)
-                runs = [(int(batch.column(1)[block.first_row + row].as_py()), lines.measures[at:min(at + RUN_LINES, to)])
+                labels = batch.column(1).slice(block.first_row, block.rows).to_pylist()
+                runs = [(labels[row], lines.measures[at:min(at + RUN_LINES, to)])
                         for row, (start, to) in enumerate(zip(lines.first_line, lines.first_line[1:]))
                         for at in range(start, to, RUN_LINES)]
                 yield pa.RecordBatch.from_arrays([pa.array([label for label, _ in runs], pa.int32()),

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfall.llm.selection import split_by_keys
 from keyfall.llm.storage import staged
 from keyfall.llm.words import MULTIPLIER, TextBlock, mixed, powers, text_blocks
 
@@ -151,7 +152,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def suffixes(windows: Windows, batch, first_row):
         chosen = np.unique(windows.suffix)
-        return chosen, rolling(windows.hashes, sorted_words(min_words))[chosen] if len(chosen) else np.empty(0, np.uint64)
+        keys = rolling(windows.hashes, sorted_words(min_words))[chosen] if len(chosen) else np.empty(0, np.uint64)
+        return chosen, keys
 
     def extended(windows: Windows, batch, first_row):
         places = batch.column(3).slice(first_row, len(windows.first_word) - 1)
@@ -160,10 +162,13 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         found = windows.at[np.isin(windows.suffix, shared)]
         return found, rolling(windows.hashes, min_words)[found] if len(found) else np.empty(0, np.uint64)
 
-    sorted_suffixes = with_neighbours(staged(_mapped(texts, suffixes, schema, min_words), "suffixes"), "shared_suffixes")
-    shared = sorted_suffixes.groupBy("row").agg(F.collect_set("place").alias("places"))
-    candidates = texts.join(shared, "row").select("id", "row", "text", "places")
-    return with_neighbours(staged(_mapped(candidates, extended, schema, min_words), "windows"), "shared_windows").drop("key")
+    chosen_suffixes = staged(_mapped(texts, suffixes, schema, min_words), "suffixes")
+    sorted_suffixes = with_neighbours(chosen_suffixes, "shared_suffixes")
+    shared = staged(sorted_suffixes.groupBy("row").agg(F.collect_set("place").alias("places")), "shared_places")
+    concerned, _ = split_by_keys(texts, F.col("row"), shared.select("row"))
+    candidates = concerned.join(shared, "row").select("id", "row", "text", "places")
+    windows = staged(_mapped(candidates, extended, schema, min_words), "windows")
+    return with_neighbours(windows, "shared_windows").drop("key")
 
 
 def row_key(id_col: str, text_col: str):
@@ -211,14 +216,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spans = (repeated_passages(docs, id_col, text_col, min_words).where("earlier").groupBy(F.col("row").alias("_row"))
              .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")))
-    marked = docs.withColumn("_row", row_key(id_col, text_col)).join(staged(spans, "repeats"), "_row", "left")
+    spans = staged(spans, "repeats")
+    concerned, others = split_by_keys(docs, row_key(id_col, text_col), spans.select("_row"))
+    marked = concerned.withColumn("_row", row_key(id_col, text_col)).join(spans, "_row", "left")
 
     @F.pandas_udf("string")
     def cut(texts, all_spans):
         return texts.combine(all_spans, cut_words)
 
     return marked.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col))
-                             .otherwise(cut(text_col, "_spans"))).select(*docs.columns)
+                             .otherwise(cut(text_col, "_spans"))).select(*docs.columns).union(others)
 
 
 def cut_words(text: str | None, spans) -> str | None:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfall.llm.components import connected_components
+from keyfall.llm.selection import split_by_keys
 from keyfall.llm.storage import staged
 
 HASH_SEED = 42
@@ -205,6 +206,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     keyed = docs.select(F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), row.alias("row"))
                         .alias("key"), F.col(text_col).alias("text"))
     grouped = near_duplicates(keyed, shingle_words, max_distance, "key", "text")
-    first = grouped.where(F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key.row").alias("_row"))
-    return (docs.withColumn("_row", row).join(staged(first.distinct(), "kept_rows"), "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(*docs.columns))
+    rows = grouped.groupBy(F.col("key.row").alias("_row")).agg(
+        F.count("*").alias("copies"), F.max(F.col("key").eqNullSafe(F.col("component_id"))).alias("first"))
+    # Only rows that go, and those that stand there several times, have to meet.
+    concerned = staged(rows.where("copies > 1 or not first"), "near_duplicates")
+    some, others = split_by_keys(docs, row, concerned.select("_row"))
+    some = some.withColumn("_row", row)
+    kept = some.join(concerned, "_row", "left_anti").union(
+        some.join(concerned.where("first"), "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns).union(others)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfall.llm.selection import split_by_keys
 from keyfall.llm.storage import staged
 from keyfall.llm.words import TextBlock, mixed, powers, text_blocks
 
@@ -90,21 +91,24 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     recurring = staged(keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
                        .where((F.col("n") >= min_docs) & F.col("first").isNotNull()).drop("n"), "recurring_templates")
     unwanted = staged(keyed.join(recurring, "key").where(~F.col("id").eqNullSafe(F.col("first")))
-                      .groupBy(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("_id"))
-                      .agg(F.collect_set("key").alias("_keys")), "unwanted_lines")
+                      .groupBy(F.xxhash64("id").alias("_id")).agg(F.collect_set("key").alias("_keys")),
+                      "unwanted_lines")
+    concerned, others = split_by_keys(docs, F.xxhash64(id_col), unwanted.select("_id"))
 
     @F.pandas_udf("text string, dropped int")
     def cleaned(texts, keys):
         import pandas as pd
         return pd.DataFrame([without_lines(*row) for row in zip(texts, keys)], columns=["text", "dropped"])
 
-    marked = (docs.withColumn("_id", F.coalesce(F.col(id_col).cast("string"), F.lit(""))).join(unwanted, "_id", "left")
+    marked = (concerned.withColumn("_id", F.xxhash64(id_col)).join(unwanted, "_id", "left")
               .withColumn("_clean", F.when(F.col("_keys").isNotNull(), cleaned(text_col, "_keys"))))
-    columns = [F.coalesce("_clean.text", text_col).alias(c) if c == text_col else F.col(c)
-               for c in docs.columns if c != count_col]
+    kept = [c for c in docs.columns if c != count_col]
+    columns = [F.coalesce("_clean.text", text_col).alias(c) if c == text_col else F.col(c) for c in kept]
+    others = others.select(*kept)
     if count_col:
         columns.append(F.coalesce("_clean.dropped", F.lit(0)).alias(count_col))
-    return marked.select(*columns)
+        others = others.withColumn(count_col, F.lit(0))
+    return marked.select(*columns).union(others)
 
 
 def without_lines(text: str | None, keys) -> tuple[str | None, int]:
