@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})"
-               r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?\z")
+               r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z")
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -25,22 +25,22 @@ def parse_iso_utc(text: Column) -> Column:
 
     ``Z`` or no offset means UTC, an offset is applied, missing seconds are 0
     and the fraction is kept to microseconds (truncated).  Invalid calendar
-    dates (30 February), hours above 23 and seconds above 59 give NULL, as do
-    offsets beyond +-18:00, which no real zone uses.
+    dates (30 February), hours above 23 and seconds above 59 give NULL.
+    Offsets up to 23:59 either way count, whether or not a real zone uses them.
 
-    The shape is checked with one regular expression; the text, with an
-    explicit zone added when it has none, is then read by Spark's own
-    timestamp parser.  The expression stays small, so it compiles into the
+    The shape is checked with one regular expression; the text without its
+    offset is then read by Spark's own timestamp parser as UTC, and the offset
+    is subtracted.  The expression stays small, so it compiles into the
     surrounding generated code even when Spark inlines it several times.
     """
-    shape_ok = text.rlike(ISO_PATTERN)
-    no_seconds = (F.length(text) > 10) & (F.substring(text, 17, 1) != ":")
-    full = F.when(no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))) \
-        .otherwise(text)
-    zoned = (F.when(F.length(full) == 10, F.concat(full, F.lit("T00:00:00Z")))
-             .when(full.rlike(r"(Z|[+-]\d{2}:\d{2})$"), full)
-             .otherwise(F.concat(full, F.lit("Z"))))
-    return F.when(shape_ok, F.try_to_timestamp(zoned))
+    offset = F.regexp_extract(text, r"^.{16,}([+-]\d{2}:\d{2})\z", 1)
+    local = F.when(offset != "", F.substring(text, F.lit(1), F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
+    full = F.concat(local, F.when(F.length(local) == 10, "T00:00:00").when(F.length(local) == 16, ":00").otherwise(""),
+                    F.lit("Z"))
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    shift = F.when(offset == "", 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
+    instant = F.try_to_timestamp(F.when(text.rlike(ISO_PATTERN), full))
+    return F.timestamp_micros(F.unix_micros(instant) - shift.cast("bigint") * 60_000_000)
 
 
 def _floor_micros(ts: Column, unit: int) -> Column:

@@ -271,8 +271,8 @@ def schema_drift(raw_lines: DataFrame) -> DataFrame:
         F.max("landed_at").alias("last_landed"))
     lines = parsed.groupBy(F.col("event_type").alias("_type")).agg(F.count(F.lit(1)).alias("_lines"))
     return counts.join(lines, F.col("event_type").eqNullSafe(F.col("_type"))).select(
-        "event_type", "f.parent", "f.field", "f.json_type", "events", (F.col("events") / F.col("_lines")).alias("share"),
-        "first_landed", "last_landed")
+        "event_type", "f.parent", "f.field", "f.json_type", "events",
+        (F.col("events") / F.col("_lines")).alias("share"), "first_landed", "last_landed")
 
 
 def _json_kind(value: Column) -> Column:

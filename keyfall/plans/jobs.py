@@ -336,7 +336,8 @@ def match_fields_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def word_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog word and language: spawns, misses, correct typings and median typing time."""
-    return typing_metrics.word_difficulty(_events(spark, root, ("word_spawn", "word_typed_correct", "word_missed")), _catalog(spark, root))
+    events = _events(spark, root, ("word_spawn", "word_typed_correct", "word_missed"))
+    return typing_metrics.word_difficulty(events, _catalog(spark, root))
 
 
 def word_outcomes(spark: SparkSession, root: str) -> DataFrame:
