@@ -10,11 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def words_to_json(words: Column) -> Column:
-    """Compact JSON array text with characters unescaped; NULL stays NULL."""
-    return F.when(words.isNotNull(), F.to_json(words))
-
-
 def words_to_comma(words: Column) -> Column:
     """Comma-joined text; an empty list gives '' and NULL stays NULL."""
     return F.array_join(words, ",")

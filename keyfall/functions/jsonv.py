@@ -81,6 +81,11 @@ def get_string_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<string>")
 
 
+def get_array_text(v: Column, path: str) -> Column:
+    """JSON array as compact JSON text with characters unescaped, NULL when absent or not an array."""
+    return F.when(F.try_variant_get(v, path, "array<variant>").isNotNull(), F.to_json(sub(v, path)))
+
+
 def get_text(v: Column, path: str) -> Column:
     """The value as text whatever its JSON type: strings unquoted, others as JSON.
 

@@ -15,10 +15,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfall.functions.encode import words_to_comma, words_to_json
+from keyfall.functions.encode import words_to_comma
+from keyfall.functions.jsonv import get_array_text
 from keyfall.functions.time import parse_iso_utc
 from keyfall.operators.envelope import (ATTEMPT_TYPES, ctx_string, filter_event_types, md_double, md_long,
-                                        md_string, md_words)
+                                        md_string, v)
 from keyfall.operators.skew import join_pairs
 
 SESSION_COLUMNS = ["session_id", "game_start_timestamp", "game_over_timestamp", "timezone", "language",
@@ -83,7 +84,7 @@ def build_attempts(events: DataFrame, run_time=None, keep: tuple[str, ...] = ())
         md_string("word").alias("matched_word"),
         md_long("time_to_type_ms").alias("time_to_type_ms"),
         F.round(md_double("current_speed"), 1).alias("current_speed"),
-        words_to_json(md_words()).alias("visible_words"),
+        get_array_text(v(), "$.metadata.visible_words").alias("visible_words"),
         md_long("visible_words_count").alias("visible_words_count"),
         md_string("closest_match").alias("closest_match"),
         md_long("chars_matched").alias("chars_matched"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyfall.operators import envelope as E
 from keyfall.operators import payload as P
 from keyfall.operators import quality as Q
+from keyfall.operators.curate import build_attempts
 
 GOOD = {"event_id": "e1", "session_id": "s1", "event_type": "word_spawn", "timestamp": "2026-03-02T10:30:45.123Z",
         "metadata": {"word": "cat", "spawn_x": 10, "initial_speed": 1.5, "page_url": "https://x.example/"},
@@ -127,3 +128,11 @@ def test_failure_rate_alert_threshold(spark):
     alerts = sorted((r.invalid, r.alert) for r in Q.failure_rate_alert(raw).collect())
     assert alerts == [(5, False), (6, True)]
     assert got
+
+
+def test_visible_words_keep_the_types_that_were_sent(spark):
+    # Invented event whose list mixes a number and text.
+    line = json.dumps({"event_id": "a", "session_id": "s", "event_type": "word_typed_correct",
+                       "timestamp": "2026-03-01", "metadata": {"word": "x", "visible_words": [1, "a"]}})
+    raw = spark.createDataFrame([("raw/a.json.gz", line)], "file_path string, line string")
+    assert build_attempts(E.valid_events(raw)).first().visible_words == '[1,"a"]'
