@@ -19,6 +19,7 @@ from keyfall.operators import (curate, envelope, games, ingest, legacy, loading,
                                typing_metrics)
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.operators.replay import replay_quarantine as _replay
+from keyfall.plans import warehouse
 from keyfall.plans.batch import load_games as _load_games
 from keyfall.plans.batch import run_batch as _run_batch
 from keyfall.session import scratch_path
@@ -26,7 +27,7 @@ from keyfall.sinks import tables as sinks
 from keyfall.sinks.raw_zone import write_raw_objects
 from keyfall.sources import quarantine as Q
 from keyfall.sources import raw_zone as R
-from keyfall.sources.tables import read_table
+from keyfall.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -238,6 +239,22 @@ def upsert_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
     return sinks.write_table(merged, scratch_path(spark, "attempts_merged"))
 
 
+def refresh_warehouse(spark: SparkSession, root: str, run_time=None, database: str | None = None) -> DataFrame:
+    """Merge games and attempts from the raw lines into the current tables and put both in place.
+
+    The current tables are ``sessions`` and ``attempts`` of ``database``; one that does not exist yet starts out
+    from the stored tables.
+    """
+    folder = scratch_path(spark, "warehouse")
+    database = database or f"warehouse_{uuid.uuid4().hex[:12]}"
+    warehouse.open_warehouse(spark, database, folder, sessions=table_path(root, "sessions"),
+                             attempts=table_path(root, "attempts"))
+    events = _staged_events(spark, root, ("game_over", *envelope.ATTEMPT_TYPES))
+    return warehouse.refresh_warehouse(
+        spark, database, folder, sessions=games.build_sessions_per_game(events, run_time).drop("game_no"),
+        attempts=curate.build_attempts(events, run_time))
+
+
 def raw_zone_write(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw lines out as one gzip JSON-lines object per file path."""
     target = scratch_path(spark, "raw_zone")
