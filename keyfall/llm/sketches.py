@@ -84,16 +84,22 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the row with the next larger id; the last row is followed by the first.
 
     Rows with equal ids follow each other in the order of ``columns``; a row
-    without an id gets nulls.  Ids are cut into ranges that hold about as many
-    rows each.  A range's first rows are also sent to the range before, which
-    thus knows what follows it, so no task needs the order of all rows.
+    without an id gets nulls.  Ids are whole numbers.  They are cut into ranges
+    that hold about as many rows each, more with more shuffle partitions.  A
+    range's first rows are also sent to the range before, which thus knows what
+    follows it, so no task needs the order of all rows.
     """
     ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx(id_col, [i / ranges for i in range(ranges)], 20 * ranges)).first()[0]
-    cuts = sorted({*(cuts or [0]), *([docs.agg(F.min(id_col)).first()[0]] if cuts else [])})
-    at = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(id_col)))
-    before = F.when(F.array_position(F.array(*map(F.lit, cuts)), F.col(id_col)) > 0,
-                    F.when(F.col(id_col) == cuts[0], len(cuts)).otherwise(F.col("_range") - 1))
+    shares = [i / ranges for i in range(ranges)]
+    found = docs.agg(F.percentile_approx(id_col, shares, 10 * ranges), F.min(id_col)).first()
+    cuts = sorted({*(found[0] or []), found[1] or 0})
+    starts = F.from_json(F.lit(str(cuts)), "array<bigint>")
+    # Binary search for the last range that starts at or before the id; ranges count from 1.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
+    at = F.aggregate(steps, F.lit(0), lambda low, step: F.when(
+        F.get(starts, low + step - 1) <= F.col(id_col), low + step).otherwise(low))
+    before = F.when(F.get(starts, F.col("_range") - 1) == F.col(id_col),
+                    F.when(F.col("_range") == 1, len(cuts)).otherwise(F.col("_range") - 1))
     ranged = docs.select(id_col, *columns, F.when(F.col(id_col).isNotNull(), at)
                          .otherwise(-F.pmod(F.xxhash64(*columns), F.lit(ranges))).cast("int").alias("_range"))
     placed = ranged.select(id_col, *columns, F.explode(F.array_compact(F.array(
