@@ -70,7 +70,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def line_templates(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
-    return templates.drop_recurring_lines(read_table(spark, root, "documents"), count_col="dropped_lines")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return templates.drop_recurring_lines(docs, count_col="dropped_lines")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
