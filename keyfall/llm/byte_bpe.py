@@ -31,6 +31,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHE_ENTRIES = 400_000
 # Characters of text that are cut and encoded together; a longer text is encoded in steps.
 BLOCK_CHARS = 1 << 21
+# Rows that a task holds in encoded and decoded form at once.
+ROWS_AT_ONCE = 1000
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -273,6 +275,12 @@ def broadcast_ranks(df: DataFrame, vocabulary: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts: the id column, ``token_ids`` and ``n_tokens``.
 
@@ -283,7 +291,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             packed = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64())],
@@ -301,7 +309,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> D
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             texts = [encoder.decode(ids.as_py() or b"") for ids in batch.column(len(others))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())],
                                              [*others, "decoded"])
