@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOKAHEAD = 2
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Entries kept by each of a worker's caches; a full cache starts again from empty.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 # Characters of text that are cut and encoded together; a longer text is encoded in steps.
 BLOCK_CHARS = 1 << 21
 # Rows that a task holds in encoded and decoded form at once.
