@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyfall.llm import (byte_bpe, chat, line_labels, packing, quality_model, repeats, simhash, sketches, templates,
                          url_filter)
 from keyfall.llm.labelled import is_held_out
+from keyfall.llm.storage import staged
 from keyfall.sources.tables import read_table
 
 
@@ -76,9 +77,11 @@ def line_templates(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 8,192 bytes, as a model that reads bytes takes them."""
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", "source", F.octet_length("text").alias("n_tokens"), packing.text_cluster().alias("cluster"))
-    return packing.pack_documents(docs, capacity=8192)
+    document = F.struct("doc_id", "source", F.octet_length("text").alias("n_tokens"),
+                        packing.text_clusters().alias("clusters")).alias("document")
+    grouped = simhash.near_duplicates(read_table(spark, root, "documents").select(document, "text"), id_col="document")
+    clusters = F.array_append("document.clusters", F.xxhash64("component_id")).alias("cluster")
+    return packing.pack_documents(staged(grouped.select("document.*", clusters), "document_clusters"), capacity=8192)
 
 
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:

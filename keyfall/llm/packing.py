@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from keyfall.llm.copy_keys import copy_keys
 
 SEQUENCE_TOKENS = 2048
 # Documents that one task packs together, on average: enough for a close fit, few enough for any task.
@@ -23,20 +26,21 @@ GROUP_DOCS = 4000
 
 
 def pack(pieces: list[tuple[int, object, object]], capacity: int) -> list[int]:
-    """The number of the sequence that each piece (length, source, cluster) goes to.
+    """The number of the sequence that each piece (length, source, cluster or list of clusters) goes to.
 
     Sources and clusters are bits in two masks of each sequence.  A cluster
     with one piece can't conflict and gets no bit; neither does null.
     """
     sources = {s: 1 << i for i, s in enumerate(dict.fromkeys(p[1] for p in pieces if p[1] is not None))}
-    shared = [c for c, n in Counter(p[2] for p in pieces).items() if n > 1 and c is not None]
+    member = [set(p[2]) if isinstance(p[2], list) else {p[2]} for p in pieces]
+    shared = [c for c, n in Counter(chain.from_iterable(member)).items() if n > 1 and c is not None]
     clusters = {c: 1 << i for i, c in enumerate(shared)}
     room: list[tuple[int, int]] = []  # tokens left and number of each open sequence
     masks: list[tuple[int, int]] = []
     out = [0] * len(pieces)
     for at in sorted(range(len(pieces)), key=lambda i: -pieces[i][0]):
-        length, source, cluster = pieces[at]
-        source, cluster = sources.get(source, 0), clusters.get(cluster, 0)
+        length, source, _ = pieces[at]
+        source, cluster = sources.get(source, 0), sum(clusters.get(c, 0) for c in member[at])
         for place in range(bisect_left(room, (length, 0)), len(room)):
             left, number = room[place]
             if not (masks[number][0] & source or masks[number][1] & cluster):
@@ -61,21 +65,25 @@ def pack_documents(lengths: DataFrame, capacity: int = SEQUENCE_TOKENS, id_col:
     ``pieces``, a list of id, first token and number of tokens, in the order
     of the sequence.  A document longer than a sequence fills as many as it
     can alone, and its rest is packed like a document.  Documents without
-    tokens are in no sequence.
+    tokens are in no sequence.  The cluster column has a document's duplicate
+    cluster or a list of them.
 
     Documents are dealt to tasks at random, so that sources and clusters of
     any size spread evenly; each task packs its own.
     """
+    cluster = F.col(cluster_col)
+    if not isinstance(lengths.schema[cluster_col].dataType, ArrayType):
+        cluster = F.array(cluster)
     docs = lengths.select(F.col(id_col).alias("id"), F.col(length_col).cast("bigint").alias("length"),
                           F.col(source_col).cast("string").alias("source"),
-                          F.col(cluster_col).cast("string").alias("cluster")).where("length > 0")
+                          cluster.alias("cluster"), F.xxhash64(cluster).alias("tie")).where("length > 0")
     groups = max(1, -(-docs.count() // GROUP_DOCS))
-    dealt = docs.withColumn("group", F.pmod(F.xxhash64("id", "length", "cluster"), F.lit(groups)).cast("int"))
+    dealt = docs.withColumn("group", F.pmod(F.xxhash64("id", "length", "tie"), F.lit(groups)).cast("int"))
     kind = lengths.schema[id_col].dataType.simpleString()
     piece = f"array<struct<id: {kind}, start: bigint, length: bigint>>"
 
     def packed(key: tuple, table: pa.Table) -> pa.Table:
-        rows = table.sort_by([("length", "descending"), ("id", "ascending"), ("cluster", "ascending")])
+        rows = table.sort_by([("length", "descending"), ("id", "ascending"), ("tie", "ascending")])
         ids, sizes, sources, clusters = (rows[c].to_pylist() for c in ("id", "length", "source", "cluster"))
         whole = [[{"id": i, "start": start, "length": capacity}] for i, size in zip(ids, sizes)
                  for start in range(0, size - capacity + 1, capacity)]
@@ -94,6 +102,7 @@ def pack_documents(lengths: DataFrame, capacity: int = SEQUENCE_TOKENS, id_col:
     return dealt.groupBy("group").applyInArrow(packed, f"sequence_id string, n_tokens bigint, pieces {piece}")
 
 
-def text_cluster(text_col: str = "text"):
-    """Cluster of texts that are equal but for case, white space and punctuation."""
-    return F.sha2(F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), r"[\s\p{Punct}]+", ""), 256)
+def text_clusters(text_col: str = "text") -> Column:
+    """Clusters of a text: one for texts equal but for case, white space and punctuation, others for near copies."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), r"[\s\p{Punct}]+", "")
+    return F.concat(F.array(F.xxhash64(plain)), copy_keys(text_col))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from keyfall.llm import packing
 
 
@@ -45,3 +47,19 @@ def test_all_tokens_are_packed_once_without_conflicts(spark, monkeypatch):
         pieces += [(p.id, t) for p in s.pieces for t in range(p.start, p.start + p.length)]
     assert Counter(pieces) == Counter((r[0], t) for r in rows for t in range(r[1] or 0))
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_of_different_sources_are_kept_apart(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 80, 2):
+        # Made-up text and a copy of it with one changed word.
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(120)]
+        changed = [*words[:60], "other", *words[61:]]
+        rows += [(i, " ".join(words), f"s{i}"), (i + 1, " ".join(changed), f"s{i + 1}")]
+    rows += [(80, "too short", "a"), (81, "Too short!", "b"), (82, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    lengths = docs.select("doc_id", "source", F.lit(10).alias("n_tokens"), packing.text_clusters().alias("cluster"))
+    sequences = [[p.id // 2 for p in s.pieces] for s in packing.pack_documents(lengths, capacity=100).collect()]
+    assert sum(map(len, sequences)) == 83
+    assert all(len(set(s)) == len(s) for s in sequences)
