@@ -8,13 +8,15 @@ mark that ends it.  System turns stay system turns for everyone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfall.llm.storage import staged
+
 SYSTEM = "system"
 UNNAMED = "unknown"
 BEGIN, END = "<|im_start|>", "<|im_end|>"
-# A longer dialogue is rendered in parts of so many turn numbers.
+# A longer dialogue is rendered in parts of so many turns.
 PART_TURNS = 256
 
 
@@ -44,12 +46,28 @@ def _mask(messages: Column) -> Column:
     return F.aggregate(messages, empty, add, lambda state: state["spans"])
 
 
+def _placed(said: DataFrame) -> DataFrame:
+    """Number the turns (``at``) of every dialogue from 0, without ever sorting a long dialogue in one task."""
+    last = F.lit((1 << 63) - 1)
+    said = said.withColumn("range", F.coalesce(F.floor(F.col("turn") / PART_TURNS), last))
+    order = Window.partitionBy("dialogue", "range").orderBy("turn", "role", "text")
+    said = staged(said.withColumn("nth", F.row_number().over(order)), "turns")
+    before = Window.partitionBy("dialogue").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (said.groupBy("dialogue", "range").count()
+              .select("dialogue", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
+    return said.join(starts, ["dialogue", "range"]).select(
+        "dialogue", (F.col("start") + F.col("nth") - 1).alias("at"), "role", "text")
+
+
 def rotate_speakers(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                     text_col: str = "text") -> DataFrame:
     """Render each dialogue once for each speaker.
 
     Returns the id column, ``part`` (0 unless the dialogue is very long),
     ``speaker``, ``messages`` (role, name, content), ``text`` and ``mask``.
+    Every speaker of the dialogue has a row for each part, also for those in
+    which they are silent.  A later part begins with the system turns of the
+    parts before it, each text once.
 
     Turns are ordered by number, those without one last; repeated rows count
     once.  A turn without a role is spoken by ``unknown``, a null text is
@@ -58,13 +76,19 @@ def rotate_speakers(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "
     """
     said = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"),
                         _plain(F.coalesce(role_col, F.lit(UNNAMED))).alias("role"),
-                        _plain(F.col(text_col)).alias("text"))
-    said = said.distinct().withColumn("alone", F.when(F.col("id").isNull(), F.xxhash64("turn", "role", "text")))
-    said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("int"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")))
-    dialogues = said.groupBy("id", "alone", "part").agg(ordered.alias("turns"))
-    speakers = F.array_distinct(F.filter(F.col("turns.role"), lambda role: role != SYSTEM))
-    views = dialogues.select("id", "part", "turns", F.explode(speakers).alias("speaker"))
+                        _plain(F.col(text_col)).alias("text")).distinct()
+    alone = F.when(F.col("id").isNull(), F.xxhash64("turn", "role", "text"))
+    placed = _placed(said.select(F.struct("id", alone.alias("alone")).alias("dialogue"), "turn", "role", "text"))
+    ordered = F.sort_array(F.collect_list(F.struct("at", "role", "text")))
+    parts = (placed.groupBy("dialogue", F.floor(F.col("at") / PART_TURNS).cast("int").alias("part"))
+             .agg(ordered.alias("turns")))
+    speakers = placed.where(F.col("role") != SYSTEM).select("dialogue", F.col("role").alias("speaker")).distinct()
+    system = (placed.where(F.col("role") == SYSTEM).groupBy("dialogue", "role", "text").agg(F.min("at").alias("at"))
+              .groupBy("dialogue").agg(ordered.alias("system")))
+    earlier = F.filter("system", lambda turn: turn["at"] < F.col("part") * PART_TURNS)
+    whole = F.when(F.col("system").isNull(), F.col("turns")).otherwise(F.concat(earlier, "turns"))
+    views = (parts.join(system, "dialogue", "left").select("dialogue", "part", whole.alias("turns"))
+             .join(speakers, "dialogue").select("dialogue.id", "part", "turns", "speaker"))
 
     def message(turn: Column) -> Column:
         own = turn["role"] == F.col("speaker")
