@@ -5,11 +5,15 @@ In a leaf, words with digits are variable, and so may be one stretch of up to
 a quarter of the other words.  What is left is the line's template.  Each of
 the few templates that a line can have is one hash, so counting them needs
 one pass and no comparison of lines.
+
+In leaves that many documents share, the distinct lines are compared as well:
+words that differ between similar lines are variable, wherever they stand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,10 @@ LEADING_WORDS = 2
 # Stretches that can be variable, and the words a line needs for that.
 STRETCHES = 4
 MIN_WORDS = 8
+# Words that compared lines must have in common: so many, and this share of those without digits.
+COMMON_WORDS, COMMON_SHARE = 3, 0.6
+# Distinct lines that are compared in one piece.
+LEAF_LINES = 4096
 
 
 class LineTemplates:
@@ -32,6 +40,8 @@ class LineTemplates:
 
     ``row`` and ``number`` tell where each line stands; ``keys`` has its
     templates, first the one whose only variable words are those with digits.
+    Keys are even and leaves odd; a line too short for comparison has its first
+    key as leaf.  ``words`` has a hash for each word, 0 for those with digits.
     """
 
     def __init__(self, block: TextBlock):
@@ -60,7 +70,87 @@ class LineTemplates:
             masked = whole - (total[end] - total[start])
             keys.append(np.where(general, mixed(mixed((words * STRETCHES + stretch + (1 << 40)).astype(np.uint64))
                                                 + masked), keys[0]))
-        self.keys = np.stack(keys, axis=1)
+        self.keys = np.stack(keys, axis=1) & ~np.uint64(1)
+        leading = total[first + np.minimum(words, LEADING_WORDS)] - total[first]
+        leaf = mixed(mixed((words + (1 << 41)).astype(np.uint64)) + leading) | np.uint64(1)
+        self.leaf = np.where(words > COMMON_WORDS, leaf, self.keys[:, 0])
+        self.words = pa.ListArray.from_arrays(pa.array(np.append(first, len(hashes)).astype(np.int32)),
+                                              pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+
+
+def compared(words: np.ndarray) -> np.ndarray:
+    """The number of the template that each distinct line of a leaf (a row of word hashes) follows.
+
+    A line joins the template with which it has most words in common, if they
+    are enough; the words in which it differs are variable from then on.
+    """
+    need = np.maximum(COMMON_WORDS, np.ceil(COMMON_SHARE * (words != 0).sum(axis=1)))
+    found, count, out = np.zeros_like(words), 0, np.empty(len(words), np.int64)
+    for i, line in enumerate(words):
+        common = ((found[:count] == line) & (line != 0)).sum(axis=1)
+        at = int(common.argmax()) if count else 0
+        if count and common[at] >= need[i]:
+            found[at][found[at] != line] = 0
+        else:
+            at, count = count, count + 1
+            found[at] = line
+        out[i] = at
+    return out
+
+
+def _compared_lines(docs: DataFrame, text_col: str, leaves: DataFrame) -> DataFrame:
+    """Templates (``template``) of the lines (``key``) in some leaves, found by comparing the lines.
+
+    A leaf with too many lines is split by each further word, so lines that
+    have a word in common still meet.  When the words by which a piece was
+    split are enough for a template, its lines need no comparison.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                lines = LineTemplates(block)
+                yield pa.RecordBatch.from_arrays([pa.array(lines.leaf.view(np.int64)),
+                                                  pa.array(lines.keys[:, 0].view(np.int64)), lines.words],
+                                                 ["leaf", "key", "words"])
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, templates = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for leaf, lines in zip(batch.column(0).to_pylist(), batch.column(1)):
+                line_keys = lines.values.field("key").to_numpy()
+                words = lines.values.field("words").flatten().to_numpy().reshape(len(line_keys), -1)
+                number = compared(words)
+                several = np.bincount(number)[number] > 1
+                keys.append(line_keys[several])
+                templates.append(mixed(np.array([leaf], np.int64).view(np.uint64)
+                                       + number[several].astype(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(templates))],
+                                             ["key", "template"])
+
+    lines = docs.select(text_col).mapInArrow(listed, "leaf bigint, key bigint, words array<int>")
+    lines, _ = split_by_keys(lines.where("leaf % 2 != 0"), F.col("leaf"), leaves)
+    fixed = F.size(F.filter(F.slice("words", 1, LEADING_WORDS), lambda word: word != 0))
+    lines = staged(lines.groupBy("leaf", "key").agg(F.first("words").alias("words"))
+                   .withColumns({"next": F.lit(LEADING_WORDS), "fixed": fixed}), "leaf_lines")
+    need = F.greatest(F.lit(COMMON_WORDS), F.ceil(F.size(F.filter("words", lambda w: w != 0)) * F.lit(COMMON_SHARE)))
+    small, done = [], []
+    while True:
+        large = staged(lines.groupBy("leaf").count().where(F.col("count") > LEAF_LINES).select("leaf"), "large_leaves")
+        if large.isEmpty():
+            small.append(lines)
+            break
+        small.append(lines.join(large, "leaf", "left_anti"))
+        rest = lines.join(large, "leaf", "left_semi")
+        done.append(rest.where(F.col("fixed") >= need).select("key", F.col("leaf").alias("template")))
+        lines = staged(rest.where(F.col("fixed") < need)
+                       .select("leaf", "key", "words", "next", "fixed", F.posexplode("words").alias("at", "word"))
+                       .where("at >= next and word != 0")
+                       .select(F.xxhash64("leaf", "at", "word").alias("leaf"), "key", "words",
+                               (F.col("at") + 1).alias("next"), (F.col("fixed") + 1).alias("fixed")), "leaf_lines")
+    found = reduce(DataFrame.union, small).groupBy("leaf").agg(
+        F.sort_array(F.collect_list(F.struct("key", "words"))).alias("lines")).where(F.size("lines") > 1)
+    return reduce(DataFrame.union, done, found.mapInArrow(followed, "key bigint, template bigint"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS,
@@ -77,8 +167,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 lines = LineTemplates(block)
-                row = np.repeat(lines.row, lines.keys.shape[1])
-                keys = lines.keys.ravel()
+                keys = np.column_stack([lines.keys, lines.leaf])
+                row, keys = np.repeat(lines.row, keys.shape[1]), keys.ravel()
                 order = np.lexsort((keys, row))
                 row, keys = row[order], keys[order]
                 new = np.ones(len(keys), bool)
@@ -90,7 +180,14 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = staged(docs.select(id_col, text_col).mapInArrow(listed, f"id {kind}, key bigint"), "line_templates")
     recurring = staged(keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
                        .where((F.col("n") >= min_docs) & F.col("first").isNotNull()).drop("n"), "recurring_templates")
-    unwanted = staged(keyed.join(recurring, "key").where(~F.col("id").eqNullSafe(F.col("first")))
+    compared_lines = _compared_lines(docs, text_col, recurring.where("key % 2 != 0").select("key"))
+    following = staged(keyed.join(compared_lines, "key"), "compared_lines")
+    general = (following.select("template", "id").distinct().groupBy("template")
+               .agg(F.count("*").alias("n"), F.min("id").alias("first"))
+               .where((F.col("n") >= min_docs) & F.col("first").isNotNull()).drop("n"))
+    repeated = keyed.join(recurring.where("key % 2 = 0"), "key").select("id", "key", "first").union(
+        following.join(general, "template").select("id", "key", "first"))
+    unwanted = staged(repeated.where(~F.col("id").eqNullSafe(F.col("first")))
                       .groupBy(F.xxhash64("id").alias("_id")).agg(F.collect_set("key").alias("_keys")),
                       "unwanted_lines")
     concerned, others = split_by_keys(docs, F.xxhash64(id_col), unwanted.select("_id"))
