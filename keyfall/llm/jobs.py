@@ -6,11 +6,13 @@ settings meant for production, to its whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfall.llm import (byte_bpe, chat, line_labels, packing, quality_model, repeats, simhash, sketches, templates,
-                         url_filter)
+from keyfall.llm import (byte_bpe, chat, line_labels, neighbours, packing, phrases, quality_model, repeats, simhash,
+                         sketches, templates, url_filter, vector_codes)
 from keyfall.llm.labelled import is_held_out
 from keyfall.llm.storage import staged
 from keyfall.sources.tables import read_table
@@ -87,3 +89,27 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation, rendered once for each speaker with that speaker as the assistant."""
     return chat.rotate_speakers(read_table(spark, root, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every vector, its error and that of all vectors with its label, and a digest of the codebooks."""
+    rows = read_table(spark, root, "embeddings").select(F.struct("vec_id", "label").alias("row"), "embedding")
+    coded, books = vector_codes.compress(rows, id_col="row")
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    error = F.aggregate("distances", F.lit(0).cast("bigint"), lambda total, distance: total + distance)
+    coded = staged(coded.select("row.*", F.array_join(digits, "").alias("code"), error.alias("error")), "coded_vectors")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, of those that occur 100 times or more."""
+    return phrases.collocations(read_table(spark, root, "documents"))
