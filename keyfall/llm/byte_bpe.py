@@ -19,6 +19,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -257,18 +258,6 @@ class EncodedText:
         return b"".join(self.ids)
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def worker_encoder(rank_lines) -> Encoder:
-    """The encoder of a broadcast rank file, built once in each worker process."""
-    key = hash(rank_lines.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(Vocabulary(rank_lines.value))
-    return _encoders[key]
-
-
 def broadcast_ranks(df: DataFrame, vocabulary: str):
     """Broadcast the rank file: its size is that of the vocabulary, whatever the corpus."""
     with open(vocabulary, "rb") as file:
@@ -290,7 +279,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     ranks = broadcast_ranks(docs, vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(ranks)
+        encoder = Encoder(Vocabulary(ranks.value))  # goes with the task, as workers live on
         for batch in _small(batches):
             packed = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
@@ -302,13 +291,31 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
         encoded, f"`{id_col}` {kind}, token_ids binary, n_tokens bigint")
 
 
+def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id column and ``n_tokens`` of whole texts, the same numbers as :func:`encode` gives.
+
+    Where the ids themselves aren't needed, the tiktoken library counts them faster.
+    """
+    ranks = broadcast_ranks(docs, vocabulary)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=Vocabulary(ranks.value).ranks,
+                                     special_tokens={})
+        for batch in batches:
+            counts = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], [id_col, "n_tokens"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, F.col(text_col).alias("_text")).mapInArrow(counted, f"`{id_col}` {kind}, n_tokens bigint")
+
+
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:
     """Replace packed token ids by ``decoded``, the bytes they stand for; other columns stay."""
     ranks = broadcast_ranks(encoded, vocabulary)
     others = [c for c in encoded.columns if c not in (ids_col, "decoded")]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(ranks)
+        encoder = Encoder(Vocabulary(ranks.value))  # goes with the task, as workers live on
         for batch in _small(batches):
             texts = [encoder.decode(ids.as_py() or b"") for ids in batch.column(len(others))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())],

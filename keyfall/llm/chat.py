@@ -22,7 +22,8 @@ PART_TURNS = 256
 
 def _head(message: Column) -> Column:
     """What stands before a message's content: its role and, for users, the name."""
-    name = F.when(message["name"].isNotNull(), F.concat(F.lit(" name="), message["name"])).otherwise("")
+    name = F.regexp_replace(_plain(message["name"]), r"[\r\n\x0B\f\x85\u2028\u2029]+", " ")
+    name = F.when(message["name"].isNotNull(), F.concat(F.lit(" name="), name)).otherwise("")
     return F.concat(F.lit(BEGIN), message["role"], name, F.lit("\n"))
 
 
@@ -37,7 +38,7 @@ def _mask(messages: Column) -> Column:
 
     def add(state: Column, message: Column) -> Column:
         start = state["at"] + F.length(_head(message))
-        end = start + F.length(message["content"]) + len(END)
+        end = start + F.length(_plain(message["content"])) + len(END)
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("at"),
                         F.when(message["role"] == "assistant", F.concat(state["spans"], span))
@@ -60,14 +61,16 @@ def _placed(said: DataFrame) -> DataFrame:
 
 
 def rotate_speakers(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", part_turns: int | None = PART_TURNS) -> DataFrame:
     """Render each dialogue once for each speaker.
 
     Returns the id column, ``part`` (0 unless the dialogue is very long),
     ``speaker``, ``messages`` (role, name, content), ``text`` and ``mask``.
     Every speaker of the dialogue has a row for each part, also for those in
     which they are silent.  A later part begins with the system turns of the
-    parts before it, each text once.
+    parts before it, each text once.  With ``part_turns`` None, every dialogue
+    is one part, however long.  Marks in names and texts are made harmless in
+    the rendered ``text``; ``messages`` keeps them as they are.
 
     Turns are ordered by number, those without one last; repeated rows count
     once.  A turn without a role is spoken by ``unknown``, a null text is
@@ -75,17 +78,18 @@ def rotate_speakers(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "
     of system turns alone have no speaker and no row.
     """
     said = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"),
-                        _plain(F.coalesce(role_col, F.lit(UNNAMED))).alias("role"),
-                        _plain(F.col(text_col)).alias("text")).distinct()
+                        F.coalesce(role_col, F.lit(UNNAMED)).alias("role"),
+                        F.coalesce(text_col, F.lit("")).alias("text")).distinct()
     alone = F.when(F.col("id").isNull(), F.xxhash64("turn", "role", "text"))
     placed = _placed(said.select(F.struct("id", alone.alias("alone")).alias("dialogue"), "turn", "role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "role", "text")))
-    parts = (placed.groupBy("dialogue", F.floor(F.col("at") / PART_TURNS).cast("int").alias("part"))
+    part = F.floor(F.col("at") / part_turns).cast("int") if part_turns else F.lit(0)
+    parts = (placed.groupBy("dialogue", part.alias("part"))
              .agg(ordered.alias("turns")))
     speakers = placed.where(F.col("role") != SYSTEM).select("dialogue", F.col("role").alias("speaker")).distinct()
     system = (placed.where(F.col("role") == SYSTEM).groupBy("dialogue", "role", "text").agg(F.min("at").alias("at"))
               .groupBy("dialogue").agg(ordered.alias("system")))
-    earlier = F.filter("system", lambda turn: turn["at"] < F.col("part") * PART_TURNS)
+    earlier = F.filter("system", lambda turn: turn["at"] < F.col("part") * (part_turns or 0))
     whole = F.when(F.col("system").isNull(), F.col("turns")).otherwise(F.concat(earlier, "turns"))
     views = (parts.join(system, "dialogue", "left").select("dialogue", "part", whole.alias("turns"))
              .join(speakers, "dialogue").select("dialogue.id", "part", "turns", "speaker"))
@@ -97,5 +101,5 @@ def rotate_speakers(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "
                         turn["text"].alias("content"))
 
     views = views.select(F.col("id").alias(id_col), "part", "speaker", F.transform("turns", message).alias("messages"))
-    rendered = F.transform("messages", lambda m: F.concat(_head(m), m["content"], F.lit(END + "\n")))
+    rendered = F.transform("messages", lambda m: F.concat(_head(m), _plain(m["content"]), F.lit(END + "\n")))
     return views.select("*", F.array_join(rendered, "").alias("text"), _mask(F.col("messages")).alias("mask"))

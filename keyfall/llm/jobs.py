@@ -57,7 +57,9 @@ def document_sketches(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", sketches.as_text(F.col("own")).alias("fingerprint"),
         sketches.as_text(F.col("edited")).alias("edited_fingerprint"),
         sketches.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
-        sketches.resemblance(F.col("own"), F.col("next")).alias("near_next"))
+        sketches.resemblance(F.col("own"), F.col("next")).alias("near_next"),
+        sketches.containment(F.col("own"), F.col("edited")).alias("part_in_edited"),
+        sketches.distinct_shingles(F.col("own")).alias("distinct_shingles"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +69,10 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Passages of 50 words or more that stand in several places, by document and word numbers."""
-    return repeats.repeated_passages(read_table(spark, root, "documents")).drop("row")
+    """Passages of 50 words or more that stand in several places, by document and word numbers, with their copies."""
+    found = staged(repeats.repeated_passages(read_table(spark, root, "documents")).drop("row"), "passages")
+    return found.join(found.groupBy("passage").agg(F.count("*").alias("copies")), "passage").select(
+        "doc_id", "start", "end", "earlier", "passage", "copies")
 
 
 def line_templates(spark: SparkSession, root: str) -> DataFrame:
@@ -78,12 +82,8 @@ def line_templates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents into sequences of 8,192 bytes, as a model that reads bytes takes them."""
-    document = F.struct("doc_id", "source", F.octet_length("text").alias("n_tokens"),
-                        packing.text_clusters().alias("clusters")).alias("document")
-    grouped = simhash.near_duplicates(read_table(spark, root, "documents").select(document, "text"), id_col="document")
-    clusters = F.array_append("document.clusters", F.xxhash64("component_id")).alias("cluster")
-    return packing.pack_documents(staged(grouped.select("document.*", clusters), "document_clusters"), capacity=8192)
+    """Pack the tokens of all documents into sequences of 2,048."""
+    return packing.pack_texts(read_table(spark, root, "documents"), byte_bpe.vocabulary_file())
 
 
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:

@@ -233,12 +233,11 @@ def quality_rules(docs: DataFrame, model: LineModel, id_col: str = "doc_id", tex
 
 
 def drop_rejected(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFrame:
-    """The rows whose text the quality rules keep, with all columns."""
-    text = docs.columns.index(text_col)
+    """The rows whose text the quality rules keep, with all columns; only the text is sent to Python."""
 
-    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(text)):
-                yield batch.slice(block.first_row, block.rows).filter(pa.array(judge(block, model)[-1]))
+    @F.arrow_udf("boolean")
+    def kept(texts: pa.Array) -> pa.Array:
+        verdicts = [judge(block, model)[-1] for block in text_blocks(texts)]
+        return pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
 
-    return docs.mapInArrow(filtered, docs.schema)
+    return docs.where(kept(text_col))

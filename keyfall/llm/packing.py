@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from keyfall.llm.byte_bpe import count_tokens
 from keyfall.llm.copy_keys import copy_keys
+from keyfall.llm.storage import staged
 
 SEQUENCE_TOKENS = 2048
 # Documents that one task packs together, on average: enough for a close fit, few enough for any task.
@@ -106,3 +108,12 @@ def text_clusters(text_col: str = "text") -> Column:
     """Clusters of a text: one for texts equal but for case, white space and punctuation, others for near copies."""
     plain = F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), r"[\s\p{Punct}]+", "")
     return F.concat(F.array(F.xxhash64(plain)), copy_keys(text_col))
+
+
+def pack_texts(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
+               text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Count the tokens of texts and pack them by :func:`pack_documents`, near copies in different sequences."""
+    document = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        text_clusters(text_col).alias("cluster")).alias("document")
+    counted = count_tokens(docs.select(document, F.col(text_col).alias("text")), vocabulary, "document")
+    return pack_documents(staged(counted.select("document.*", "n_tokens"), "document_lengths"), capacity, "id")

@@ -142,9 +142,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      min_words: int = MIN_WORDS) -> DataFrame:
     """Every window of ``min_words`` words that stands in two places or more.
 
-    Returns ``id``, ``row`` (a hash of id and text), ``place`` (number of the
-    window's first word), ``earlier`` and ``later`` (whether it also stands
-    earlier or later in the order of ids).
+    Returns ``key`` (a hash of its words), ``id``, ``row`` (a hash of id and
+    text), ``place`` (number of the window's first word), ``earlier`` and
+    ``later`` (whether it also stands earlier or later in the order of ids).
     """
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
                         F.col(text_col).alias("text"))
@@ -168,19 +168,21 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     concerned, _ = split_by_keys(texts, F.col("row"), shared.select("row"))
     candidates = concerned.join(shared, "row").select("id", "row", "text", "places")
     windows = staged(_mapped(candidates, extended, schema, min_words), "windows")
-    return with_neighbours(windows, "shared_windows").drop("key")
+    return with_neighbours(windows, "shared_windows")
 
 
 def row_key(id_col: str, text_col: str):
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def _spans(places: np.ndarray, min_words: int) -> list[dict]:
-    """Join overlapping or adjoining windows to spans of words."""
-    places = np.sort(places)
-    cuts = np.flatnonzero(np.diff(places) > min_words)
-    starts, ends = places[np.concatenate([[0], cuts + 1])], places[np.concatenate([cuts, [-1]])] + min_words
-    return [{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)]
+def _spans(places: np.ndarray, keys: np.ndarray, min_words: int) -> list[dict]:
+    """Join overlapping or adjoining windows to spans of words; a span's passage is its smallest key."""
+    order = np.argsort(places)
+    places, keys = places[order], keys[order]
+    firsts = np.concatenate([[0], np.flatnonzero(np.diff(places) > min_words) + 1])
+    ends = places[np.append(firsts[1:], 0) - 1] + min_words
+    return [{"start": int(a), "end": int(b), "passage": int(c)}
+            for a, b, c in zip(places[firsts], ends, np.minimum.reduceat(keys, firsts))]
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -188,23 +190,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row for each longest repeated passage of each document.
 
     Returns the id column, ``row``, ``start`` and ``end`` (numbers of the first
-    word and of the word after the last) and ``earlier``: true if all of it
-    stands earlier too, in a document with a smaller id or further up.  The
-    first copy of a passage has a row with ``earlier`` false.  Rows with equal
-    id and text are one document.
+    word and of the word after the last), ``passage`` and ``earlier``: true if
+    all of it stands earlier too, in a document with a smaller id or further
+    up.  The first copy of a passage has a row with ``earlier`` false.  Copies
+    that begin and end with the same words have the same ``passage``.  Rows
+    with equal id and text are one document.
     """
     windows = repeated_windows(docs, id_col, text_col, min_words).groupBy("id", "row", "earlier").agg(
-        F.collect_list("place").alias("places"))
+        F.collect_list(F.struct("place", "key")).alias("windows"))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [_spans(places.values.to_numpy(), min_words) for places in batch.column(3)]
+            spans = [_spans(*(windows.values.field(c).to_numpy() for c in ("place", "key")), min_words)
+                     for windows in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, pa.list_(pa.struct(
-                [("start", pa.int32()), ("end", pa.int32())])))], ["id", "row", "earlier", "spans"])
+                [("start", pa.int32()), ("end", pa.int32()), ("passage", pa.int64())])))],
+                ["id", "row", "earlier", "spans"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (windows.mapInArrow(joined, f"id {kind}, row bigint, earlier boolean, "
-                                       "spans array<struct<start: int, end: int>>")
+                                       "spans array<struct<start: int, end: int, passage: bigint>>")
             .select(F.col("id").alias(id_col), "row", "earlier", F.inline("spans")))
 
 
@@ -214,18 +219,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Texts without such a passage stay as they are, null ones too.
     """
-    spans = (repeated_passages(docs, id_col, text_col, min_words).where("earlier").groupBy(F.col("row").alias("_row"))
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")))
+    spans = (repeated_passages(docs, id_col, text_col, min_words).where("earlier").groupBy(F.col("row").alias("key"))
+             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     spans = staged(spans, "repeats")
-    concerned, others = split_by_keys(docs, row_key(id_col, text_col), spans.select("_row"))
-    marked = concerned.withColumn("_row", row_key(id_col, text_col)).join(spans, "_row", "left")
+    concerned, others = split_by_keys(docs, row_key(id_col, text_col), spans.select("key"))
+    marked = concerned.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(spans, "key", "left")
 
     @F.pandas_udf("string")
     def cut(texts, all_spans):
         return texts.combine(all_spans, cut_words)
 
-    return marked.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col))
-                             .otherwise(cut(text_col, "_spans"))).select(*docs.columns).union(others)
+    row = F.col("row")
+    text = F.when(F.col("spans").isNull(), row[text_col]).otherwise(cut(row[text_col], "spans"))
+    return marked.select(*((text if c == text_col else row[c]).alias(c) for c in docs.columns)).union(others)
 
 
 def cut_words(text: str | None, spans) -> str | None:

@@ -18,11 +18,10 @@ def split_by_keys(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFram
     first part have other keys that share a mark, so join it as usual.
     """
     bit = F.pmod(F.col(keys.columns[0]), F.lit(MAP_BITS))
-    marks = keys.groupBy(F.floor(bit / ROW_BITS).alias("_map")).agg(
-        F.bitmap_construct_agg(bit % ROW_BITS).alias("_marks"))
+    marks = keys.groupBy(F.floor(bit / ROW_BITS).alias("map")).agg(F.bitmap_construct_agg(bit % ROW_BITS).alias("marks"))
     at = F.pmod(key, F.lit(MAP_BITS))
-    byte = F.substring("_marks", F.floor(F.col("_at") / 8).cast("int") + 1, F.lit(1))
-    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (F.col("_at") % 8).cast("int")) == 1
-    placed = (df.withColumns({"_map": F.floor(at / ROW_BITS), "_at": at % ROW_BITS})
-              .join(F.broadcast(marks), "_map", "left").withColumn("_marked", F.coalesce(marked, F.lit(False))))
-    return tuple(placed.where(part).select(*df.columns) for part in ("_marked", "not _marked"))
+    byte = F.substring("marks", F.floor(F.col("at") / 8).cast("int") + 1, F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (F.col("at") % 8).cast("int")) == 1
+    placed = (df.select(F.struct("*").alias("row"), F.floor(at / ROW_BITS).alias("map"), (at % ROW_BITS).alias("at"))
+              .join(F.broadcast(marks), "map", "left").withColumn("marked", F.coalesce(marked, F.lit(False))))
+    return tuple(placed.where(part).select("row.*") for part in ("marked", "not marked"))

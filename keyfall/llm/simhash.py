@@ -206,12 +206,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     keyed = docs.select(F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), row.alias("row"))
                         .alias("key"), F.col(text_col).alias("text"))
     grouped = near_duplicates(keyed, shingle_words, max_distance, "key", "text")
-    rows = grouped.groupBy(F.col("key.row").alias("_row")).agg(
+    rows = grouped.groupBy(F.col("key.row").alias("key")).agg(
         F.count("*").alias("copies"), F.max(F.col("key").eqNullSafe(F.col("component_id"))).alias("first"))
     # Only rows that go, and those that stand there several times, have to meet.
     concerned = staged(rows.where("copies > 1 or not first"), "near_duplicates")
-    some, others = split_by_keys(docs, row, concerned.select("_row"))
-    some = some.withColumn("_row", row)
-    kept = some.join(concerned, "_row", "left_anti").union(
-        some.join(concerned.where("first"), "_row", "left_semi").dropDuplicates(["_row"]))
-    return kept.select(*docs.columns).union(others)
+    some, others = split_by_keys(docs, row, concerned.select("key"))
+    some = some.select(F.struct("*").alias("row"), row.alias("key"))
+    kept = some.join(concerned, "key", "left_anti").select("row").union(
+        some.join(concerned.where("first"), "key", "left_semi").dropDuplicates(["key"]).select("row"))
+    return kept.select("row.*").union(others)

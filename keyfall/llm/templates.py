@@ -6,8 +6,11 @@ a quarter of the other words.  What is left is the line's template.  Each of
 the few templates that a line can have is one hash, so counting them needs
 one pass and no comparison of lines.
 
-In leaves that many documents share, the distinct lines are compared as well:
-words that differ between similar lines are variable, wherever they stand.
+In leaves that many documents share, the distinct lines are compared as well.
+A leaf whose lines agree in enough places is a template, and the words that
+differ are variable, wherever they stand.  Any other leaf is divided by the
+word at the place where most of its lines agree, until the same holds for its
+parts.  Every line is in one leaf at any time, so large leaves cost no more.
 """
 
 from __future__ import annotations
@@ -29,10 +32,8 @@ LEADING_WORDS = 2
 # Stretches that can be variable, and the words a line needs for that.
 STRETCHES = 4
 MIN_WORDS = 8
-# Words that compared lines must have in common: so many, and this share of those without digits.
+# Places in which the lines of a template have the same word: so many, and this share of those without digits.
 COMMON_WORDS, COMMON_SHARE = 3, 0.6
-# Distinct lines that are compared in one piece.
-LEAF_LINES = 4096
 
 
 class LineTemplates:
@@ -78,33 +79,8 @@ class LineTemplates:
                                               pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
-def compared(words: np.ndarray) -> np.ndarray:
-    """The number of the template that each distinct line of a leaf (a row of word hashes) follows.
-
-    A line joins the template with which it has most words in common, if they
-    are enough; the words in which it differs are variable from then on.
-    """
-    need = np.maximum(COMMON_WORDS, np.ceil(COMMON_SHARE * (words != 0).sum(axis=1)))
-    found, count, out = np.zeros_like(words), 0, np.empty(len(words), np.int64)
-    for i, line in enumerate(words):
-        common = ((found[:count] == line) & (line != 0)).sum(axis=1)
-        at = int(common.argmax()) if count else 0
-        if count and common[at] >= need[i]:
-            found[at][found[at] != line] = 0
-        else:
-            at, count = count, count + 1
-            found[at] = line
-        out[i] = at
-    return out
-
-
-def _compared_lines(docs: DataFrame, text_col: str, leaves: DataFrame) -> DataFrame:
-    """Templates (``template``) of the lines (``key``) in some leaves, found by comparing the lines.
-
-    A leaf with too many lines is split by each further word, so lines that
-    have a word in common still meet.  When the words by which a piece was
-    split are enough for a template, its lines need no comparison.
-    """
+def _compared_lines(docs: DataFrame, text_col: str, leaves: DataFrame, min_docs: int) -> DataFrame:
+    """Templates (``template``) of the lines (``key``) in some leaves, found by comparing the lines."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,43 +90,29 @@ def _compared_lines(docs: DataFrame, text_col: str, leaves: DataFrame) -> DataFr
                                                   pa.array(lines.keys[:, 0].view(np.int64)), lines.words],
                                                  ["leaf", "key", "words"])
 
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, templates = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for leaf, lines in zip(batch.column(0).to_pylist(), batch.column(1)):
-                line_keys = lines.values.field("key").to_numpy()
-                words = lines.values.field("words").flatten().to_numpy().reshape(len(line_keys), -1)
-                number = compared(words)
-                several = np.bincount(number)[number] > 1
-                keys.append(line_keys[several])
-                templates.append(mixed(np.array([leaf], np.int64).view(np.uint64)
-                                       + number[several].astype(np.uint64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(templates))],
-                                             ["key", "template"])
-
     lines = docs.select(text_col).mapInArrow(listed, "leaf bigint, key bigint, words array<int>")
     lines, _ = split_by_keys(lines.where("leaf % 2 != 0"), F.col("leaf"), leaves)
-    fixed = F.size(F.filter(F.slice("words", 1, LEADING_WORDS), lambda word: word != 0))
-    lines = staged(lines.groupBy("leaf", "key").agg(F.first("words").alias("words"))
-                   .withColumns({"next": F.lit(LEADING_WORDS), "fixed": fixed}), "leaf_lines")
-    need = F.greatest(F.lit(COMMON_WORDS), F.ceil(F.size(F.filter("words", lambda w: w != 0)) * F.lit(COMMON_SHARE)))
-    small, done = [], []
-    while True:
-        large = staged(lines.groupBy("leaf").count().where(F.col("count") > LEAF_LINES).select("leaf"), "large_leaves")
-        if large.isEmpty():
-            small.append(lines)
-            break
-        small.append(lines.join(large, "leaf", "left_anti"))
-        rest = lines.join(large, "leaf", "left_semi")
-        done.append(rest.where(F.col("fixed") >= need).select("key", F.col("leaf").alias("template")))
-        lines = staged(rest.where(F.col("fixed") < need)
-                       .select("leaf", "key", "words", "next", "fixed", F.posexplode("words").alias("at", "word"))
-                       .where("at >= next and word != 0")
-                       .select(F.xxhash64("leaf", "at", "word").alias("leaf"), "key", "words",
-                               (F.col("at") + 1).alias("next"), (F.col("fixed") + 1).alias("fixed")), "leaf_lines")
-    found = reduce(DataFrame.union, small).groupBy("leaf").agg(
-        F.sort_array(F.collect_list(F.struct("key", "words"))).alias("lines")).where(F.size("lines") > 1)
-    return reduce(DataFrame.union, done, found.mapInArrow(followed, "key bigint, template bigint"))
+    lines = staged(lines.groupBy("leaf", "key").agg(F.first("words").alias("words"), F.count("*").alias("n")), "leaf_lines")
+    found = []
+    while not lines.isEmpty():
+        words = lines.select("leaf", "n", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").agg(
+            F.count("*").alias("lines"), F.sum("n").alias("n"))
+        places = words.groupBy("leaf", "at").agg(
+            F.count("*").alias("kinds"), F.sum(F.col("lines") * F.col("lines")).alias("agreeing"),
+            F.max(F.col("word") == 0).alias("digits"), F.sum("n").alias("n"))
+        judged = places.groupBy("leaf").agg(
+            (F.count_if((F.col("kinds") == 1) & ~F.col("digits")) >= F.greatest(
+                F.lit(COMMON_WORDS), F.ceil(F.count_if(~F.col("digits")) * F.lit(COMMON_SHARE)))).alias("alike"),
+            F.max(F.when(F.col("kinds") > 1, F.struct("agreeing", (-F.col("at")).alias("before")))).alias("best"),
+            F.max("n").alias("all"))
+        # A leaf with one line has nothing variable, and one with few lines can't recur.
+        judged = judged.where(F.col("best").isNotNull() & (F.col("all") >= min_docs))
+        divided = staged(lines.join(judged, "leaf"), "judged_lines")
+        found.append(divided.where("alike").select("key", F.col("leaf").alias("template")))
+        at = -F.col("best.before")
+        lines = divided.where("not alike").select(F.xxhash64("leaf", at, F.get("words", at)).alias("leaf"),
+                                                  "key", "words", "n")
+    return reduce(DataFrame.union, found, lines.select("key", F.col("leaf").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS,
@@ -180,7 +142,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = staged(docs.select(id_col, text_col).mapInArrow(listed, f"id {kind}, key bigint"), "line_templates")
     recurring = staged(keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
                        .where((F.col("n") >= min_docs) & F.col("first").isNotNull()).drop("n"), "recurring_templates")
-    compared_lines = _compared_lines(docs, text_col, recurring.where("key % 2 != 0").select("key"))
+    compared_lines = _compared_lines(docs, text_col, recurring.where("key % 2 != 0").select("key"), min_docs)
     following = staged(keyed.join(compared_lines, "key"), "compared_lines")
     general = (following.select("template", "id").distinct().groupBy("template")
                .agg(F.count("*").alias("n"), F.min("id").alias("first"))
@@ -188,22 +150,22 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = keyed.join(recurring.where("key % 2 = 0"), "key").select("id", "key", "first").union(
         following.join(general, "template").select("id", "key", "first"))
     unwanted = staged(repeated.where(~F.col("id").eqNullSafe(F.col("first")))
-                      .groupBy(F.xxhash64("id").alias("_id")).agg(F.collect_set("key").alias("_keys")),
-                      "unwanted_lines")
-    concerned, others = split_by_keys(docs, F.xxhash64(id_col), unwanted.select("_id"))
+                      .groupBy(F.xxhash64("id").alias("id")).agg(F.collect_set("key").alias("keys")), "unwanted_lines")
+    concerned, others = split_by_keys(docs, F.xxhash64(id_col), unwanted.select("id"))
 
     @F.pandas_udf("text string, dropped int")
     def cleaned(texts, keys):
         import pandas as pd
         return pd.DataFrame([without_lines(*row) for row in zip(texts, keys)], columns=["text", "dropped"])
 
-    marked = (concerned.withColumn("_id", F.xxhash64(id_col)).join(unwanted, "_id", "left")
-              .withColumn("_clean", F.when(F.col("_keys").isNotNull(), cleaned(text_col, "_keys"))))
+    row = F.col("row")
+    marked = (concerned.select(F.struct("*").alias("row"), F.xxhash64(id_col).alias("id")).join(unwanted, "id", "left")
+              .withColumn("clean", F.when(F.col("keys").isNotNull(), cleaned(row[text_col], "keys"))))
     kept = [c for c in docs.columns if c != count_col]
-    columns = [F.coalesce("_clean.text", text_col).alias(c) if c == text_col else F.col(c) for c in kept]
+    columns = [(F.coalesce("clean.text", row[c]) if c == text_col else row[c]).alias(c) for c in kept]
     others = others.select(*kept)
     if count_col:
-        columns.append(F.coalesce("_clean.dropped", F.lit(0)).alias(count_col))
+        columns.append(F.coalesce("clean.dropped", F.lit(0)).alias(count_col))
         others = others.withColumn(count_col, F.lit(0))
     return marked.select(*columns).union(others)
 

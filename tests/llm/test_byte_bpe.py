@@ -70,3 +70,10 @@ def test_round_trip(spark, library):
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_bpe.decode(encoded, file).collect()} == {
         i: t or "" for i, t in enumerate(texts)}
     assert byte_bpe.encode(docs.limit(0), file).count() == 0
+
+
+def test_counts_equal_encoding(spark):
+    texts = [*random_texts(200, 9), None, "", "ab" * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counted, encoded = (op(docs, byte_bpe.vocabulary_file()) for op in (byte_bpe.count_tokens, byte_bpe.encode))
+    assert sorted(map(tuple, counted.collect())) == sorted((r.doc_id, r.n_tokens) for r in encoded.collect())

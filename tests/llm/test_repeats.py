@@ -51,6 +51,16 @@ def test_passages_equal_brute_force(spark):
         assert got.get((i, False), set()) == later[r]
 
 
+def test_copies_have_one_passage(spark):
+    shared, other = (" ".join(f"{c}{i}" for i in range(20)) for c in "ab")
+    rows = [(i, f"own{i} {shared} end{i} {other if i % 2 else ''}") for i in range(4)]
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), min_words=8).collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r.passage, set()).add((r.doc_id, r.start))
+    assert sorted(map(sorted, groups.values())) == [[(0, 1), (1, 1), (2, 1), (3, 1)], [(1, 22), (3, 22)]]
+
+
 def test_removal_keeps_the_first_copy_only(spark):
     rows = made_up_rows()
     earlier, _ = reference_marks(rows, 8)
