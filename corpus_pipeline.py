@@ -44,9 +44,7 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2,048 without two documents of one source or cluster."""
-    document = F.struct("doc_id", "source", packing.text_clusters().alias("cluster")).alias("document")
-    encoded = byte_bpe.encode(docs.select(document, "text"), byte_bpe.vocabulary_file(), id_col="document")
-    return packing.pack_documents(staged(encoded.select("document.*", "n_tokens"), "document_lengths"))
+    return packing.pack_texts(docs, byte_bpe.vocabulary_file())
 
 
 STAGES = [
