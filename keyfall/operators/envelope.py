@@ -73,15 +73,15 @@ def allow_repeated_names(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_line(lines: DataFrame) -> DataFrame:
-    """Add ``_v``, the one JSON value that makes up the line, or NULL.
+def parse_line(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Add ``_v``, the one JSON value that makes up the line (or other text), or NULL.
 
     The parser stops after the first value.  So that text after it is noticed,
     the line is parsed as the first of two elements: the second must be the
     mark put there.
     """
     allow_repeated_names(lines)
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"<end>"]')))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"<end>"]')))
     parsed = materialize(lines, pair.alias("_pair"))
     alone = (F.try_variant_get("_pair", "$[1]", "string") == "<end>") & F.variant_get(
         "_pair", "$[2]", "variant").isNull()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyfall.functions.encode import explode_indexed
 from keyfall.functions import jsonv
 from keyfall.functions.time import iso_utc_text, utc_date
-from keyfall.operators.envelope import allow_repeated_names
+from keyfall.operators.envelope import V, parse_line
 
 UNKNOWN = "UNKNOWN"
 CLIENT_CONTEXT = ("timezone", "language")
@@ -43,11 +43,8 @@ def wrap_events(records: DataFrame, payload_fields: list[str]) -> DataFrame:
 
 def _request_events(requests: DataFrame) -> DataFrame:
     """One row per event of each request whose body is a JSON array, with its position."""
-    allow_repeated_names(requests)
-    body = F.try_parse_json(F.col("body"))
-    events = F.when(F.coalesce(jsonv.json_type(body).startswith("ARRAY"), F.lit(False)),
-                    F.try_variant_get(body, "$", "array<variant>"))
-    return requests.select("*", explode_indexed(events, "event_index", "_e"))
+    events = F.try_variant_get(V, "$", "array<variant>")
+    return parse_line(requests, "body").select(*requests.columns, explode_indexed(events, "event_index", "_e"))
 
 
 def _header(col: str) -> Column:

@@ -264,13 +264,15 @@ def schema_drift(raw_lines: DataFrame) -> DataFrame:
             F.lit(parent).alias("parent"), e["key"].alias("field"), _json_kind(e["value"]).alias("json_type"))),
             F.array().cast("array<struct<parent:string,field:string,json_type:string>>"))
 
+    # A field without a name or parent stands for the line itself, so that lines are counted in the same pass.
+    line = F.array(F.struct(*(F.lit(None).cast("string").alias(c) for c in ("parent", "field", "json_type"))))
     seen = parsed.select("event_type", "landed_at", F.explode(F.concat(
-        fields("$", ""), fields("$.metadata", "metadata"), fields("$.web_context", "web_context"))).alias("f"))
+        line, fields("$", ""), fields("$.metadata", "metadata"), fields("$.web_context", "web_context"))).alias("f"))
     counts = seen.groupBy("event_type", "f").agg(
         F.count(F.lit(1)).alias("events"), F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"))
-    lines = parsed.groupBy(F.col("event_type").alias("_type")).agg(F.count(F.lit(1)).alias("_lines"))
-    return counts.join(lines, F.col("event_type").eqNullSafe(F.col("_type"))).select(
+    lines = F.max(F.when(F.col("f.parent").isNull(), F.col("events"))).over(Window.partitionBy("event_type"))
+    return counts.withColumn("_lines", lines).where("f.parent is not null").select(
         "event_type", "f.parent", "f.field", "f.json_type", "events",
         (F.col("events") / F.col("_lines")).alias("share"), "first_landed", "last_landed")
 

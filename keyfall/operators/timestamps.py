@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfall.functions import jsonv
 from keyfall.functions.time import day_label, epoch_to_instant, parse_iso_utc
-from keyfall.operators.envelope import V, event_lines
+from keyfall.operators.envelope import V, event_lines, parse_line
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
@@ -30,7 +30,7 @@ def normalize_value(v: Column, path: str) -> Column:
 
 def normalize_timestamps(raw_lines: DataFrame) -> DataFrame:
     """Every object line with a non-null timestamp: raw text, UTC instant and day label."""
-    parsed = event_lines(raw_lines).withColumn(V, F.try_parse_json(F.col("line")))
+    parsed = parse_line(event_lines(raw_lines))
     v = F.col(V)
     present = jsonv.is_object(v) & ~jsonv.is_absent_or_null(v, "$.timestamp")
     ts = normalize_value(v, "$.timestamp")

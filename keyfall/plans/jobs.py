@@ -27,7 +27,7 @@ from keyfall.sinks import tables as sinks
 from keyfall.sinks.raw_zone import write_raw_objects
 from keyfall.sources import quarantine as Q
 from keyfall.sources import raw_zone as R
-from keyfall.sources.tables import read_table, table_path
+from keyfall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -196,7 +196,9 @@ def load_games(spark: SparkSession, root: str, run_time=None, batch_id: str = "0
 
 def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw files whose attempts or finished games are missing from the stored tables."""
-    return loading.unloaded_files(_raw(spark, root), _attempts(spark, root), _sessions(spark, root))
+    events = sinks.stage(envelope.valid_events(_raw(spark, root)).select(*loading.EVENT_COLUMNS),
+                         scratch_path(spark, "events"))
+    return loading.unloaded_files(events, _attempts(spark, root), _sessions(spark, root))
 
 
 def rule_change_impact(spark: SparkSession, root: str, current: int = 1, proposed: int = 2) -> DataFrame:
@@ -239,20 +241,24 @@ def upsert_attempts(spark: SparkSession, root: str, run_time=None) -> DataFrame:
     return sinks.write_table(merged, scratch_path(spark, "attempts_merged"))
 
 
-def refresh_warehouse(spark: SparkSession, root: str, run_time=None, database: str | None = None) -> DataFrame:
-    """Merge games and attempts from the raw lines into the current tables and put both in place.
+def refresh_warehouse(spark: SparkSession, root: str, run_time=None, target: str | None = None) -> DataFrame:
+    """Merge games and attempts from the raw lines into the current tables and put both in place together.
 
-    The current tables are ``sessions`` and ``attempts`` of ``database``; one that does not exist yet starts out
-    from the stored tables.
+    The current tables are those published in ``target`` (a fresh folder by default), at first the stored tables.
     """
-    folder = scratch_path(spark, "warehouse")
-    database = database or f"warehouse_{uuid.uuid4().hex[:12]}"
-    warehouse.open_warehouse(spark, database, folder, sessions=table_path(root, "sessions"),
-                             attempts=table_path(root, "attempts"))
     events = _staged_events(spark, root, ("game_over", *envelope.ATTEMPT_TYPES))
     return warehouse.refresh_warehouse(
-        spark, database, folder, sessions=games.build_sessions_per_game(events, run_time).drop("game_no"),
-        attempts=curate.build_attempts(events, run_time))
+        spark, target or scratch_path(spark, "warehouse"),
+        {"sessions": _sessions(spark, root), "attempts": _attempts(spark, root)},
+        {"sessions": games.build_sessions_per_game(events, run_time).drop("game_no"),
+         "attempts": curate.build_attempts(events, run_time)})
+
+
+def publish_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish repaired sessions, repaired attempts and the word catalog as one version."""
+    return warehouse.publish_snapshot(spark, target or scratch_path(spark, "warehouse"), {
+        "sessions": dedup_sessions(spark, root), "attempts": dedup_attempts(spark, root),
+        "word_catalog": _catalog(spark, root)})
 
 
 def raw_zone_write(spark: SparkSession, root: str) -> DataFrame:
@@ -599,7 +605,7 @@ def land_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ maintenance loads
-def replay_and_load(spark: SparkSession, root: str, batch_id: str = "replay") -> DataFrame:
+def replay_and_load(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
     """Replay every quarantined event (no fix) and load the now-valid ones as one batch."""
     from keyfall.plans.maintenance import replay_and_load as _replay_load
     return _replay_load(spark, _quarantine(spark, root), scratch_path(spark, "replay"), batch_id=batch_id)

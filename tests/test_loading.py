@@ -26,25 +26,26 @@ def test_games_are_loaded_once_with_their_attempts(spark, data_dir):
 def test_files_are_unloaded_until_a_batch_loads_them(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     raw = spark.read.parquet(f"{root}/raw_lines.parquet")
+    events = envelope.valid_events(raw)
     attempts, sessions = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("attempts", "sessions"))
-    missing = loading.unloaded_files(raw, attempts, sessions).collect()
+    missing = loading.unloaded_files(events, attempts, sessions).collect()
     assert missing and all(0 < r.missing_attempts + r.missing_games <= r.attempt_events + r.games for r in missing)
     out = scratch_path(spark, "t_unloaded")
     run_batch(spark, raw, out)
     loaded = [spark.read.parquet(f"{out}/{t}") for t in ("attempts", "sessions")]
-    assert loading.unloaded_files(raw, *loaded).count() == 0
+    assert loading.unloaded_files(events, *loaded).count() == 0
 
 
 def test_unloaded_file_counts(spark):
-    raw = lines(spark, [event("a", "game_start", "2026-03-01T01:00Z"), event("b", "game_over", "2026-03-01T02:00Z"),
+    events = envelope.valid_events(lines(spark, [event("a", "game_start", "2026-03-01T01:00Z"), event("b", "game_over", "2026-03-01T02:00Z"),
                         event("c", "word_typed_correct", "2026-03-01"), event("c", "word_typed_correct", "2026-03-01"),
-                        event("d", "word_typed_incorrect", "2026-03-01")])
+                        event("d", "word_typed_incorrect", "2026-03-01")]))
     attempts = spark.createDataFrame([("c",), ("c",)], "attempt_id string")
     sessions = spark.createDataFrame([("s1", None)], "session_id string, game_over_timestamp timestamp")
-    [row] = loading.unloaded_files(raw, attempts, sessions).collect()
+    [row] = loading.unloaded_files(events, attempts, sessions).collect()
     assert row[2:] == (2, 1, 1, 1)
     done = sessions.select("session_id", F.timestamp_seconds(F.lit(1_772_330_400)).alias("game_over_timestamp"))
-    assert loading.unloaded_files(raw, attempts, done).first()[2:] == (2, 1, 1, 0)
+    assert loading.unloaded_files(events, attempts, done).first()[2:] == (2, 1, 1, 0)
     assert games.MISS_LIMIT == 10
 
 
