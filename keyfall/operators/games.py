@@ -33,24 +33,27 @@ def type_rank() -> Column:
             .when(F.col("event_type") == "game_over", F.lit(2)).otherwise(F.lit(1)))
 
 
+def running_count(events: DataFrame, keys: list[str], event_type: str, name: str) -> DataFrame:
+    """Add ``name``: how many events of a type there are up to each event, in event order, for equal ``keys``."""
+    counted = (F.col("event_type") == event_type).cast("long")
+    base = events.withColumn("_chunk", F.floor(F.unix_micros("event_time") / F.lit(CHUNK_MICROS)).cast("long"))
+    chunks = base.groupBy(*keys, "_chunk").agg(F.sum(counted).alias("_counted"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(*keys, "_chunk", F.coalesce(F.sum("_counted").over(before), F.lit(0)).alias("_offset"))
+    within = (Window.partitionBy(*keys, "_chunk")
+              .orderBy("event_time", type_rank(), "event_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (base.join(offsets, [*keys, "_chunk"])
+            .withColumn(name, (F.col("_offset") + F.sum(counted).over(within)).cast("long")).drop("_chunk", "_offset"))
+
+
 def number_games(events: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Add ``game_no`` to (first-copy) valid events; ``extra`` columns ride along.
 
     Returns event_id, session_id, event_type, event_time, game_no and the extras.
     """
     base = events.select("event_id", "session_id", "event_type", "event_time", *(extra or []))
-    is_start = (F.col("event_type") == "game_start").cast("long")
-    base = base.withColumn("_chunk", F.floor(F.unix_micros("event_time") / F.lit(CHUNK_MICROS)).cast("long"))
-    chunk_starts = base.groupBy("session_id", "_chunk").agg(F.sum(is_start).alias("_starts"))
-    before = Window.partitionBy("session_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_starts.select("session_id", "_chunk",
-                                  F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_offset"))
-    within = (Window.partitionBy("session_id", "_chunk")
-              .orderBy("event_time", type_rank(), "event_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = base.join(offsets, ["session_id", "_chunk"])
-    return (numbered.withColumn("game_no", (F.col("_offset") + F.sum(is_start).over(within)).cast("long"))
-            .drop("_chunk", "_offset"))
+    return running_count(base, ["session_id"], "game_start", "game_no")
 
 
 def assign_games(events: DataFrame) -> DataFrame:
@@ -210,6 +213,58 @@ def attempts_by_game_language(events: DataFrame) -> DataFrame:
     return out.withColumn("accuracy", F.when(total > 0, F.col("correct") / total))
 
 
+def mistake_streaks(events: DataFrame) -> DataFrame:
+    """Per game with a wrong attempt: its runs of wrong attempts, and the longest of them.
+
+    A run is what has the same number of correct attempts before it in its
+    game.  Runs are counts by that number, so no task holds a session or game.
+    """
+    tried = number_games(events).where((F.col("game_no") >= 1) & F.col("event_type").isin(
+        "word_typed_correct", "word_typed_incorrect", "game_over"))
+    wrong = F.col("event_type") == "word_typed_incorrect"
+    time = F.when(wrong, F.col("event_time"))
+    runs = running_count(tried, ["session_id", "game_no"], "word_typed_correct", "_run").groupBy(
+        "session_id", "game_no", "_run").agg(
+        F.count_if(wrong).alias("_wrong"), F.struct(F.min(time).alias("first"), F.max(time).alias("last")).alias("_span"),
+        F.max(F.col("event_type") == "game_over").alias("_over"))
+    found = runs.groupBy("session_id", "game_no").agg(
+        F.count_if(F.col("_wrong") > 0).alias("streaks"), F.max("_wrong").alias("longest"),
+        F.max_by("_span", F.struct(F.col("_wrong"), -F.col("_run"))).alias("_span"),
+        F.max_by("_wrong", "_run").alias("last_streak"), F.max("_over").alias("finished"))
+    return found.where("streaks > 0").select(
+        "session_id", "game_no", "streaks", "longest", F.col("_span.first").alias("longest_start"),
+        F.col("_span.last").alias("longest_end"), "last_streak", "finished")
+
+
+def game_results(events: DataFrame) -> DataFrame:
+    """Per game: correct and wrong attempts, and the score that its first game_over reports."""
+    score = F.when(F.col("event_type") == "game_over", F.struct(md_long("final_score").alias("score")))
+    played = number_games(events, [score.alias("_score")]).where("game_no >= 1")
+    return played.groupBy("session_id", "game_no").agg(
+        F.count_if(F.col("event_type") == "word_typed_correct").alias("correct"),
+        F.count_if(F.col("event_type") == "word_typed_incorrect").alias("wrong"),
+        _first_over(F.col("_score"))["score"].alias("score"))
+
+
+def returning_players(results: DataFrame) -> DataFrame:
+    """Per number of a game: who plays it, who plays another one, and whether players get better.
+
+    ``results`` are those of :func:`game_results`; three branches read them, so
+    they should be stored.
+    """
+    first = results.where("game_no = 1").select("session_id", F.col("score").alias("_first"))
+    by_number = results.join(first, "session_id", "left").groupBy("game_no").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("correct").alias("_correct"), F.sum("wrong").alias("_wrong"),
+        F.avg(F.col("score") - F.col("_first")).alias("score_gain"))
+    # Games are numbered without gaps, so who has the next number has this one too.
+    following = results.groupBy((F.col("game_no") - 1).alias("game_no")).agg(F.count(F.lit(1)).alias("returned"))
+    returned = F.coalesce("returned", F.lit(0))
+    return by_number.join(following, "game_no", "left").select(
+        "game_no", "players", returned.alias("returned"), (returned / F.col("players")).alias("return_rate"),
+        F.try_divide(F.col("_correct").cast("double"), F.col("_correct") + F.col("_wrong")).alias("accuracy"),
+        "score_gain")
+
+
 # The game jobs stated in SQL over a view ``raw_lines`` (DuckDB dialect), used by the tests.  Here game
 # numbers come from one running count per session, the plain statement the chunked plan above must equal.
 def _games_cte_sql() -> str:
@@ -317,3 +372,38 @@ FROM totals
 WHERE has_over AND (reported_score IS NULL OR score <> reported_score OR reported_typed IS NULL
                     OR typed <> reported_typed OR reported_missed IS NULL OR missed <> reported_missed)
 """
+
+MISTAKE_STREAKS_SQL = GAMES_CTE_SQL + """
+, tries AS (
+  SELECT session_id, game_no, event_time, event_type, count(*) FILTER (WHERE event_type = 'word_typed_correct') OVER (
+      PARTITION BY session_id, game_no ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM numbered WHERE game_no >= 1 AND event_type IN ('word_typed_correct', 'word_typed_incorrect')
+), runs AS (
+  SELECT session_id, game_no, run, count(*) AS n, min(event_time) AS s, max(event_time) AS e
+  FROM tries WHERE event_type = 'word_typed_incorrect' GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id, game_no ORDER BY n DESC, run) AS rn,
+         count(*) OVER (PARTITION BY session_id, game_no) AS streaks FROM runs
+), ends AS (SELECT session_id, game_no, max(run) AS run FROM tries GROUP BY ALL)
+SELECT r.session_id, r.game_no, r.streaks, r.n AS longest, r.s AS longest_start, r.e AS longest_end,
+       coalesce(l.n, 0) AS last_streak, g.end_time IS NOT NULL AS finished
+FROM ranked r JOIN games g USING (session_id, game_no) JOIN ends e USING (session_id, game_no)
+LEFT JOIN runs l ON l.session_id = e.session_id AND l.game_no = e.game_no AND l.run = e.run
+WHERE r.rn = 1
+"""
+
+RETURNING_PLAYERS_SQL = GAME_TOTALS_CTE_SQL + """
+, tried AS (
+  SELECT session_id, game_no, count(*) FILTER (WHERE event_type = 'word_typed_correct') AS correct,
+         count(*) FILTER (WHERE event_type = 'word_typed_incorrect') AS wrong
+  FROM numbered WHERE game_no >= 1 GROUP BY ALL
+), results AS (
+  SELECT t.*, o.reported_score AS score FROM tried t
+  LEFT JOIN (SELECT * FROM first_over WHERE rn = 1) o USING (session_id, game_no)
+)
+SELECT r.game_no, count(*) AS players, count(n.session_id) AS returned, count(n.session_id) / count(*) AS return_rate,
+       sum(r.correct) / nullif(sum(r.correct) + sum(r.wrong), 0) AS accuracy, avg(r.score - f.score) AS score_gain
+FROM results r LEFT JOIN results n ON n.session_id = r.session_id AND n.game_no = r.game_no + 1
+LEFT JOIN results f ON f.session_id = r.session_id AND f.game_no = 1
+GROUP BY r.game_no
+"""

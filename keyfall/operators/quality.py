@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfall.functions import jsonv
-from keyfall.functions.time import utc_date, utc_window_start
+from keyfall.functions.time import utc_date, utc_hour, utc_window_start
 from keyfall.operators.envelope import ATTEMPT_TYPES, V, event_lines, parse_envelope
 from keyfall.operators.payload import with_strict
 
@@ -152,6 +152,33 @@ def late_arrivals(raw_lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("sessions")))
 
 
+HOURS_PER_WEEK = 168
+UNUSUAL_SPREADS = 3.0
+
+
+def landed_hours(raw_lines: DataFrame) -> DataFrame:
+    """Lines and invalid lines per UTC hour of landing."""
+    return parse_envelope(event_lines(raw_lines)).groupBy(utc_hour(F.col("landed_at")).alias("landed_hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("is_valid")).alias("invalid"))
+
+
+def unusual_failure_rates(hours: DataFrame, z: float = UNUSUAL_SPREADS) -> DataFrame:
+    """Compare each landing hour's invalid lines with what is usual for that hour of the week.
+
+    Usual is the median share over all weeks.  An hour is unusual if it has
+    more invalid lines than expected from that by over ``z`` times the spread
+    of a count; an hour that is bad every week isn't.  ``hours`` are those of
+    :func:`landed_hours`; two branches read them, so they should be stored.
+    """
+    of_week = F.pmod(F.floor(F.unix_seconds("landed_hour") / 3600), F.lit(HOURS_PER_WEEK))
+    rates = hours.withColumn("_of_week", of_week)
+    usual = rates.groupBy("_of_week").agg(F.median(F.col("invalid") / F.col("lines")).alias("usual_rate"))
+    expected = F.col("usual_rate") * F.col("lines")
+    return rates.join(usual, "_of_week").select(
+        "landed_hour", "lines", "invalid", "usual_rate",
+        (F.col("invalid") > expected + F.lit(z) * F.sqrt(expected + 1)).alias("unusual"))
+
+
 DEFAULT_SKEW_TOP = 5
 
 
@@ -225,6 +252,17 @@ SELECT batch_start, CAST(sum(events) AS BIGINT) AS events, CAST(sum(starts * ove
 FROM per_session GROUP BY batch_start
 """
 
+UNUSUAL_FAILURE_RATES_SQL = _envelope_sql() + """
+, hours AS (
+  SELECT date_trunc('hour', timezone('UTC', landed_at)) AS landed_hour, count(*) AS lines,
+         count(*) FILTER (WHERE len(error_codes) > 0) AS invalid
+  FROM (SELECT * REPLACE (CAST(landed_at AS TIMESTAMPTZ) AS landed_at) FROM tagged) GROUP BY 1
+), rated AS (
+  SELECT *, median(invalid / lines) OVER (PARTITION BY dayofweek(landed_hour), hour(landed_hour)) AS usual_rate FROM hours
+)
+SELECT *, invalid > usual_rate * lines + 3 * sqrt(usual_rate * lines + 1) AS unusual FROM rated
+"""
+
 LATE_ARRIVALS_SQL = _envelope_sql() + """
 SELECT CAST(event_time AS DATE) AS event_date, CAST(landed_at AS DATE) AS landed_date, count(*) AS events,
        count(DISTINCT session_id) AS sessions

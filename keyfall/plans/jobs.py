@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfall.operators import catalog as C
-from keyfall.operators import (curate, envelope, games, ingest, legacy, loading, payload, quality, reports, trends,
-                               typing_metrics)
+from keyfall.operators import (clocks, curate, envelope, games, ingest, legacy, loading, nearest_words, payload, quality,
+                               reports, trends, typing_metrics)
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.operators.replay import replay_quarantine as _replay
 from keyfall.plans import warehouse
@@ -24,6 +24,7 @@ from keyfall.plans.batch import load_games as _load_games
 from keyfall.plans.batch import run_batch as _run_batch
 from keyfall.session import scratch_path
 from keyfall.sinks import tables as sinks
+from keyfall.sinks.compaction import compact
 from keyfall.sinks.raw_zone import write_raw_objects
 from keyfall.sources import quarantine as Q
 from keyfall.sources import raw_zone as R
@@ -119,6 +120,22 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrivals(_raw(spark, root))
 
 
+def unusual_failure_rates(spark: SparkSession, root: str, z: float = quality.UNUSUAL_SPREADS) -> DataFrame:
+    """Landing hours with clearly more invalid lines than usual for that hour of the week; logs a warning for each."""
+    hours = sinks.stage(quality.landed_hours(_raw(spark, root)), scratch_path(spark, "landed_hours"))
+    found = quality.unusual_failure_rates(hours, z)
+    for hour in found.where("unusual").toLocalIterator():
+        log.warning("%s: %d of %d lines are invalid", hour.landed_hour, hour.invalid, hour.lines)
+    return found
+
+
+def clock_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """How wrong each session's clock is, and how many of its events this puts on the wrong day."""
+    columns = ("event_id", "line_no", "session_id", "file_path", "landed_at", "event_time")
+    events = envelope.first_copies(envelope.valid_events(_raw(spark, root)).select(*columns)).drop("event_id", "line_no")
+    return clocks.clock_offsets(sinks.stage(events, scratch_path(spark, "events")))
+
+
 def timestamp_validity(spark: SparkSession, root: str) -> DataFrame:
     """Every raw string timestamp tested against the accepted ISO-8601 form."""
     return envelope.timestamp_validity(_raw(spark, root))
@@ -268,6 +285,11 @@ def raw_zone_write(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_table(manifest, f"{target}/_manifest")
 
 
+def compact_raw_zone(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Compact the raw lines' many small files into few large ones per day; returns the copy's figures by day."""
+    return compact(_raw(spark, root), target or scratch_path(spark, "compacted"))
+
+
 def incremental_file_scan(spark: SparkSession, root: str, after=None, until=None) -> DataFrame:
     """Raw files that landed in a window after the progress cursor."""
     return R.incremental_file_scan(_raw(spark, root), after, until)
@@ -312,6 +334,17 @@ def unfinished_games(spark: SparkSession, root: str) -> DataFrame:
     return games.unfinished_games(_staged_events(spark, root))
 
 
+def mistake_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, the longest run of wrong attempts and whether the player gave up in one."""
+    return games.mistake_streaks(_staged_events(spark, root))
+
+
+def returning_players(spark: SparkSession, root: str) -> DataFrame:
+    """Per number of a game in its session: players, those who play another one, accuracy and gain in score."""
+    results = games.game_results(_staged_events(spark, root, ("game_over",)))
+    return games.returning_players(sinks.stage(results, scratch_path(spark, "game_results")))
+
+
 def attempts_by_game_language(spark: SparkSession, root: str) -> DataFrame:
     """Games, correct and wrong attempts and accuracy per game language."""
     return games.attempts_by_game_language(_staged_events(spark, root, ("game_start",)))
@@ -432,6 +465,12 @@ def uncataloged_words(spark: SparkSession, root: str) -> DataFrame:
     return reports.uncataloged_words(_attempts(spark, root), _catalog(spark, root))
 
 
+def probable_catalog_words(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest catalog words for each intended word that the catalog lacks."""
+    words = sinks.stage(uncataloged_words(spark, root), scratch_path(spark, "uncataloged_words"))
+    return nearest_words.probable_catalog_words(words, _catalog(spark, root))
+
+
 def dashboard_data(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard response: leaderboard rows and word-accuracy rows."""
     return reports.dashboard_data(_sessions(spark, root), _attempts(spark, root), _catalog(spark, root))
