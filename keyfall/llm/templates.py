@@ -7,10 +7,10 @@ the few templates that a line can have is one hash, so counting them needs
 one pass and no comparison of lines.
 
 In leaves that many documents share, the distinct lines are compared as well.
-A leaf whose lines agree in enough places is a template, and the words that
-differ are variable, wherever they stand.  Any other leaf is divided by the
-word at the place where most of its lines agree, until the same holds for its
-parts.  Every line is in one leaf at any time, so large leaves cost no more.
+A leaf is divided by the words at the places where most of its lines agree, as
+many as a template needs.  Each part is a template, and the other words are
+variable, wherever they stand.  Lines that are left alone try again without the
+others.  Every line is in one part at any time, so large leaves cost no more.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ STRETCHES = 4
 MIN_WORDS = 8
 # Places in which the lines of a template have the same word: so many, and this share of those without digits.
 COMMON_WORDS, COMMON_SHARE = 3, 0.6
+# How often a leaf's lines are divided.
+ROUNDS = 3
 
 
 class LineTemplates:
@@ -94,25 +96,25 @@ def _compared_lines(docs: DataFrame, text_col: str, leaves: DataFrame, min_docs:
     lines, _ = split_by_keys(lines.where("leaf % 2 != 0"), F.col("leaf"), leaves)
     lines = staged(lines.groupBy("leaf", "key").agg(F.first("words").alias("words"), F.count("*").alias("n")), "leaf_lines")
     found = []
-    while not lines.isEmpty():
-        words = lines.select("leaf", "n", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").agg(
-            F.count("*").alias("lines"), F.sum("n").alias("n"))
+    for _ in range(ROUNDS):
+        words = lines.select("leaf", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").agg(
+            F.count("*").alias("lines"))
         places = words.groupBy("leaf", "at").agg(
-            F.count("*").alias("kinds"), F.sum(F.col("lines") * F.col("lines")).alias("agreeing"),
-            F.max(F.col("word") == 0).alias("digits"), F.sum("n").alias("n"))
-        judged = places.groupBy("leaf").agg(
-            (F.count_if((F.col("kinds") == 1) & ~F.col("digits")) >= F.greatest(
-                F.lit(COMMON_WORDS), F.ceil(F.count_if(~F.col("digits")) * F.lit(COMMON_SHARE)))).alias("alike"),
-            F.max(F.when(F.col("kinds") > 1, F.struct("agreeing", (-F.col("at")).alias("before")))).alias("best"),
-            F.max("n").alias("all"))
-        # A leaf with one line has nothing variable, and one with few lines can't recur.
-        judged = judged.where(F.col("best").isNotNull() & (F.col("all") >= min_docs))
-        divided = staged(lines.join(judged, "leaf"), "judged_lines")
-        found.append(divided.where("alike").select("key", F.col("leaf").alias("template")))
-        at = -F.col("best.before")
-        lines = divided.where("not alike").select(F.xxhash64("leaf", at, F.get("words", at)).alias("leaf"),
-                                                  "key", "words", "n")
-    return reduce(DataFrame.union, found, lines.select("key", F.col("leaf").alias("template")))
+            F.sum(F.col("lines") * F.col("lines")).alias("agreeing"), F.max(F.col("word") == 0).alias("digits"))
+        ranked = F.collect_list(F.when(~F.col("digits"), F.struct("agreeing", (-F.col("at")).alias("before"))))
+        leaves = places.groupBy("leaf").agg(F.sort_array(ranked, asc=False).alias("places"))
+        need = F.greatest(F.lit(COMMON_WORDS), F.ceil(F.size("places") * F.lit(COMMON_SHARE))).cast("int")
+        best = F.transform(F.slice("places", F.lit(1), need), lambda place: -place["before"])
+        leaves = leaves.where(F.size("places") >= need).select("leaf", best.alias("best"))
+        common = F.transform("best", lambda at: F.get("words", at))
+        parted = staged(lines.join(leaves, "leaf").select(F.xxhash64("leaf", common).alias("template"), *lines.columns),
+                        "parted_lines")
+        # A part with one line has nothing variable, and one that stands in few documents can't recur.
+        recurring = staged(parted.groupBy("template").agg(F.count("*").alias("lines"), F.sum("n").alias("n"))
+                           .where((F.col("lines") > 1) & (F.col("n") >= min_docs)).select("template"), "parts")
+        found.append(parted.join(recurring, "template", "left_semi").select("key", "template"))
+        lines = parted.join(recurring, "template", "left_anti").select(*lines.columns)
+    return reduce(DataFrame.union, found)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS,
