@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text is cut by this pattern, and each match is encoded on its own.
@@ -258,7 +259,7 @@ class EncodedText:
         return b"".join(self.ids)
 
 
-def broadcast_ranks(df: DataFrame, vocabulary: str):
+def broadcast_ranks(df: DataFrame, vocabulary: str) -> Broadcast:
     """Broadcast the rank file: its size is that of the vocabulary, whatever the corpus."""
     with open(vocabulary, "rb") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
@@ -291,22 +292,26 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
         encoded, f"`{id_col}` {kind}, token_ids binary, n_tokens bigint")
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column and ``n_tokens`` of whole texts, the same numbers as :func:`encode` gives.
+def token_count(ranks: Broadcast, text_col: str = "text") -> Column:
+    """The number of tokens of a text, given the rank file from :func:`broadcast_ranks`; null counts as empty.
 
     Where the ids themselves aren't needed, the tiktoken library counts them faster.
     """
-    ranks = broadcast_ranks(docs, vocabulary)
+    loaded: list[tiktoken.Encoding] = []  # filled once in each task, and goes with it
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=Vocabulary(ranks.value).ranks,
-                                     special_tokens={})
-        for batch in batches:
-            counts = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], [id_col, "n_tokens"])
+    @F.arrow_udf("bigint")
+    def counted(texts: pa.Array) -> pa.Array:
+        if not loaded:
+            loaded.append(tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+                                            mergeable_ranks=Vocabulary(ranks.value).ranks))
+        return pa.array([len(loaded[0].encode_ordinary(text.as_py() or "")) for text in texts], pa.int64())
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).alias("_text")).mapInArrow(counted, f"`{id_col}` {kind}, n_tokens bigint")
+    return counted(F.col(text_col))
+
+
+def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id column and ``n_tokens`` of whole texts, the same numbers as :func:`encode` gives."""
+    return docs.select(id_col, token_count(broadcast_ranks(docs, vocabulary), text_col).alias("n_tokens"))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from keyfall.llm.byte_bpe import count_tokens
+from keyfall.llm.byte_bpe import broadcast_ranks, token_count
 from keyfall.llm.copy_keys import copy_keys
 from keyfall.llm.storage import staged
 
@@ -113,7 +113,8 @@ def text_clusters(text_col: str = "text") -> Column:
 def pack_texts(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
                text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Count the tokens of texts and pack them by :func:`pack_documents`, near copies in different sequences."""
-    document = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        text_clusters(text_col).alias("cluster")).alias("document")
-    counted = count_tokens(docs.select(document, F.col(text_col).alias("text")), vocabulary, "document")
-    return pack_documents(staged(counted.select("document.*", "n_tokens"), "document_lengths"), capacity, "id")
+    # Both Python columns read the text in one pass, so a task needs one worker.
+    measured = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                           text_clusters(text_col).alias("cluster"),
+                           token_count(broadcast_ranks(docs, vocabulary), text_col).alias("n_tokens"))
+    return pack_documents(staged(measured, "document_lengths"), capacity, "id")
