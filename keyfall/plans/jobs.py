@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyfall.operators import catalog as C
 from keyfall.operators import (clocks, curate, envelope, games, ingest, legacy, loading, nearest_words, payload, quality,
-                               reports, trends, typing_metrics)
+                               reports, trends, typing_metrics, word_results)
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.operators.replay import replay_quarantine as _replay
 from keyfall.plans import warehouse
@@ -211,6 +211,24 @@ def load_games(spark: SparkSession, root: str, run_time=None, batch_id: str = "0
     return _load_games(_raw(spark, root), events, scratch_path(spark, "games"), run_time, batch_id)
 
 
+def _word_results(spark, root):
+    return word_results.word_results(_staged_events(spark, root, word_results.WORD_TYPES))
+
+
+def load_word_results(spark: SparkSession, root: str, batch_id: str = "0", target: str | None = None) -> DataFrame:
+    """Load one row per word that fell: when, how fast, and whether it was typed or missed; returns the stored rows."""
+    # Staged, as the writer first looks whether there are any rows.
+    rows = sinks.stage(_word_results(spark, root), scratch_path(spark, "word_results_new"))
+    target = target or scratch_path(spark, "word_results")
+    sinks.word_results_sink(rows, target, batch_id)
+    return sinks.read_batch(spark, target, batch_id, rows.schema)
+
+
+def difficulty_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per language and falling speed, how many words players type and miss, and how long they take."""
+    return word_results.difficulty_curve(_word_results(spark, root), _catalog(spark, root))
+
+
 def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw files whose attempts or finished games are missing from the stored tables."""
     events = sinks.stage(envelope.valid_events(_raw(spark, root)).select(*loading.EVENT_COLUMNS),

@@ -102,6 +102,11 @@ def attempts_sink(df: DataFrame, path: str, batch_id: str | None = None,
     return _sink(df, path, "event_date", "timestamp", ["session_id", "was_correct"], batch_id, check_empty, read_back)
 
 
+def word_results_sink(df: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Store the results of fallen words partitioned by UTC date of spawn_time, clustered by session_id."""
+    return _sink(df, path, "spawn_date", "spawn_time", ["session_id"], batch_id, True, True)
+
+
 def events_sink(flat: DataFrame, path: str) -> DataFrame:
     """Append flat legacy-style events by UTC event date, clustered by session_id, event_type."""
     return _sink(flat, path, "event_date", "timestamp", ["session_id", "event_type"], None, True, True).drop("batch_id")
