@@ -19,7 +19,7 @@ from keyfall.operators import (clocks, curate, envelope, games, ingest, legacy,
                                reports, trends, typing_metrics, word_results)
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.operators.replay import replay_quarantine as _replay
-from keyfall.plans import warehouse
+from keyfall.plans import erasure, warehouse
 from keyfall.plans.batch import load_games as _load_games
 from keyfall.plans.batch import run_batch as _run_batch
 from keyfall.session import scratch_path
@@ -296,6 +296,17 @@ def publish_snapshot(spark: SparkSession, root: str, target: str | None = None)
         "word_catalog": _catalog(spark, root)})
 
 
+def erase_sessions(spark: SparkSession, root: str, session_ids: list[str] | None = None,
+                   target: str | None = None) -> DataFrame:
+    """Publish all tables without the given sessions (by default the one with the most valid lines)."""
+    if session_ids is None:
+        busiest = envelope.valid_events(_raw(spark, root)).groupBy("session_id").agg(F.count("*").alias("lines"))
+        session_ids = [r.session_id for r in busiest.orderBy(F.desc("lines"), "session_id").limit(1).collect()]
+    names = (*erasure.TEXT_COLUMNS, *erasure.ID_COLUMNS, erasure.QUARANTINE)
+    return erasure.erase_sessions(spark, target or scratch_path(spark, "erased"),
+                                  {name: read_table(spark, root, name) for name in names}, session_ids)
+
+
 def raw_zone_write(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw lines out as one gzip JSON-lines object per file path."""
     target = scratch_path(spark, "raw_zone")
