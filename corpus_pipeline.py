@@ -9,10 +9,13 @@ shared folder in between, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfall.llm import byte_bpe, line_labels, packing, repeats, simhash, templates
+from keyfall.llm.stage_report import stage_report
 from keyfall.llm.storage import staged
 from keyfall.sources.tables import read_table
 
@@ -62,3 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs
+
+
+def removed_by_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages and return how much text each removes, by source and language."""
+    names = ("quality_rules", "line_dedup", "near_duplicates", "passage_dedup", "packing")
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, (_, stage) in zip(names, STAGES, strict=True)]
+    return stage_report(read_table(spark, sf_dir, "documents"), stages, byte_bpe.vocabulary_file())
