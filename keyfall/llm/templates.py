@@ -158,7 +158,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     @F.pandas_udf("text string, dropped int")
     def cleaned(texts, keys):
         import pandas as pd
-        return pd.DataFrame([without_lines(*row) for row in zip(texts, keys)], columns=["text", "dropped"])
+        return pd.DataFrame(without_lines(texts.tolist(), keys.tolist()), columns=["text", "dropped"])
 
     row = F.col("row")
     marked = (concerned.select(F.struct("*").alias("row"), F.xxhash64(id_col).alias("id")).join(unwanted, "id", "left")
@@ -172,12 +172,15 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return marked.select(*columns).union(others)
 
 
-def without_lines(text: str | None, keys) -> tuple[str | None, int]:
-    """The text without the lines that have one of the templates, and their number."""
-    if text is None or keys is None:
-        return text, 0
-    [block] = text_blocks(pa.array([text]))
-    lines = LineTemplates(block)
-    unwanted = np.isin(lines.keys, np.asarray(keys, np.int64).view(np.uint64)).any(axis=1)
-    drop = set(lines.number[unwanted].tolist())
-    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop), len(drop)
+def without_lines(texts: list[str | None], keys: list) -> list[tuple[str | None, int]]:
+    """Each text without the lines that have one of its unwanted templates, and their number."""
+    out = [(text, 0) for text in texts]
+    rows = [i for i, (text, unwanted) in enumerate(zip(texts, keys)) if text is not None and unwanted is not None]
+    for block in text_blocks(pa.array([texts[i] for i in rows], pa.large_string())):
+        lines = LineTemplates(block)
+        edges = np.searchsorted(lines.row, np.arange(block.rows + 1))
+        for row, start, end in zip(rows[block.first_row:], edges, edges[1:]):
+            found = np.isin(lines.keys[start:end], np.asarray(keys[row], np.int64).view(np.uint64)).any(axis=1)
+            drop = set(lines.number[start:end][found].tolist())
+            out[row] = "\n".join(line for i, line in enumerate(texts[row].split("\n")) if i not in drop), len(drop)
+    return out
