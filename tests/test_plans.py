@@ -31,6 +31,11 @@ def test_word_stats_broadcasts_the_small_side(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("name", ["build_sessions_per_game", "game_totals"])
+def test_numbering_games_broadcasts_no_events(spark, data_dir, name):
+    assert "Broadcast" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
 def test_raw_scan_pushes_the_file_filter_and_prunes_columns(spark, data_dir):
     df = jobs.validate_envelope(spark, f"{data_dir}/sf0.01")
     plan = df._jdf.queryExecution().executedPlan().toString()
