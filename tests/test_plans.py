@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfall.operators import quality
+from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.plans import jobs
 from keyfall.session import scratch_path
 from keyfall.sinks import tables as sinks
@@ -36,6 +37,12 @@ def test_numbering_games_broadcasts_no_events(spark, data_dir, name):
     assert "Broadcast" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
 
 
+@pytest.mark.parametrize(("name", "merge"), [("sessions", merge_sessions), ("attempts", merge_attempts)])
+def test_merging_broadcasts_no_rows(spark, data_dir, name, merge):
+    stored, new_rows = (spark.read.parquet(f"{data_dir}/{size}/{name}.parquet") for size in ("sf0.01", "sf0.001"))
+    assert "Broadcast" not in _plan(merge(stored, new_rows))
+
+
 def test_raw_scan_pushes_the_file_filter_and_prunes_columns(spark, data_dir):
     df = jobs.validate_envelope(spark, f"{data_dir}/sf0.01")
     plan = df._jdf.queryExecution().executedPlan().toString()
