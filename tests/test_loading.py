@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from keyfall.operators import envelope, games, loading, quality
 from keyfall.plans import jobs
-from keyfall.plans.batch import run_batch
+from keyfall.plans.batch import needed, run_batch
 from keyfall.session import scratch_path
+from keyfall.sinks.tables import attempts_sink
 from tests.test_reruns import event, lines
 
 
@@ -80,3 +81,23 @@ def test_schema_drift_equals_reading_the_json(spark, data_dir):
                 want[key] = want.get(key, 0) + 1
     got = {tuple(r[:4]): (r.events, r.share) for r in quality.schema_drift(raw).collect()}
     assert got == {k: (n, n / totals[k[0]]) for k, n in want.items()}
+
+
+def test_lines_of_many_small_files_are_dealt_to_few_tasks(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_lines.parquet").repartition(64)
+    tagged = needed(quality.tag_lines(raw))
+    assert tagged.rdd.getNumPartitions() < 64 and tagged.count() == quality.tag_lines(raw).count()
+
+
+def test_storing_rows_makes_them_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 100, 1, 2).selectExpr(
+        "cast(id as string) session_id", "true was_correct", "timestamp_seconds(id) timestamp")
+    stored = attempts_sink(rows.mapInPandas(counted, rows.schema), scratch_path(spark, "t_once"), "0")
+    assert stored.first().rows == made.value == 100
