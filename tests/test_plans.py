@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyfall.operators import quality
+from keyfall.operators import envelope, quality
 from keyfall.operators.merge import merge_attempts, merge_sessions
 from keyfall.plans import jobs
 from keyfall.session import scratch_path
@@ -60,3 +60,9 @@ def test_stored_quarantine_prunes_partitions(spark, data_dir):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "batch_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert one.count() > 0
+
+
+def test_envelope_strings_are_read_without_writing_json(spark):
+    lines = spark.createDataFrame([("a.json.gz", 0, "{}")], "file_path string, line_no long, line string")
+    plan = envelope.parse_envelope(lines)._jdf.queryExecution().analyzed().toString()
+    assert "try_variant_get" in plan and "to_json" not in plan
