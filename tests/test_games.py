@@ -128,6 +128,19 @@ def test_game_metrics(events):
     assert unfinished == [("s2", 1, 2)]
 
 
+def test_sessions_to_store_are_neither_moved_nor_sorted_after_pairing(spark, events):
+    for tasks in (10_000_000, 1):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(curate, "TASK_PAIRS", tasks)
+            rows = curate.build_sessions(events, "2026-03-03T00:00:00Z", to_store=True)
+        plan = rows.sortWithinPartitions("game_over_date", "session_id")._jdf.queryExecution().executedPlan().toString()
+        above = plan[:plan.index("SortMergeJoin")]
+        assert "Sort " not in above and "Exchange" not in above
+        plain = curate.build_sessions(events, "2026-03-03T00:00:00Z").withColumn(
+            "game_over_date", F.to_date("game_over_timestamp"))
+        assert sorted(map(str, rows.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_session_skew_report_ranks_the_long_session(spark):
     from keyfall.operators import quality
     rows = [("raw/2026/03/02/events_g.json.gz", i, text) for i, text in enumerate(build_lines())]
