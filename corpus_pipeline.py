@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfall.llm import byte_bpe, line_labels, packing, repeats, simhash, templates
-from keyfall.llm.stage_report import stage_report
+from keyfall.llm.stage_report import TOKENS, stage_report
 from keyfall.llm.storage import staged
 from keyfall.sources.tables import read_table
 
@@ -45,9 +45,9 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _with_length(repeats.remove_repeats(docs))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, tokens_col: str | None = None) -> DataFrame:
     """Pack the documents' tokens into sequences of 2,048 without two documents of one source or cluster."""
-    return packing.pack_texts(docs, byte_bpe.vocabulary_file())
+    return packing.pack_texts(docs, byte_bpe.vocabulary_file(), tokens_col=tokens_col)
 
 
 STAGES = [
@@ -71,4 +71,5 @@ def removed_by_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages and return how much text each removes, by source and language."""
     names = ("quality_rules", "line_dedup", "near_duplicates", "passage_dedup", "packing")
     stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, (_, stage) in zip(names, STAGES, strict=True)]
+    stages[-1] = names[-1], partial(stages[-1][1], tokens_col=TOKENS)
     return stage_report(read_table(spark, sf_dir, "documents"), stages, byte_bpe.vocabulary_file())

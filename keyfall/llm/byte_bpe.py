@@ -301,6 +301,8 @@ def token_count(ranks: Broadcast, text_col: str = "text") -> Column:
 
     @F.arrow_udf("bigint")
     def counted(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.array([0] * len(texts), pa.int64())
         if not loaded:
             loaded.append(tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
                                             mergeable_ranks=Vocabulary(ranks.value).ranks))

@@ -111,10 +111,13 @@ def text_clusters(text_col: str = "text") -> Column:
 
 
 def pack_texts(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-               text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Count the tokens of texts and pack them by :func:`pack_documents`, near copies in different sequences."""
+               text_col: str = "text", source_col: str = "source", tokens_col: str | None = None) -> DataFrame:
+    """Count the tokens of texts and pack them by :func:`pack_documents`, near copies in different sequences.
+
+    ``tokens_col`` names a column with the number of tokens, if they are counted already.
+    """
     # Both Python columns read the text in one pass, so a task needs one worker.
+    tokens = F.col(tokens_col) if tokens_col else token_count(broadcast_ranks(docs, vocabulary), text_col)
     measured = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                           text_clusters(text_col).alias("cluster"),
-                           token_count(broadcast_ranks(docs, vocabulary), text_col).alias("n_tokens"))
+                           text_clusters(text_col).alias("cluster"), tokens.alias("n_tokens"))
     return pack_documents(staged(measured, "document_lengths"), capacity, "id")

@@ -28,7 +28,8 @@ def stage_report(docs: DataFrame, stages: list[tuple[str, Callable[[DataFrame],
     document counts while it has text; those without any go in the first stage.
     A cut can leave more tokens than before, so removed tokens may be negative.
 
-    Only texts that a stage has cut are tokenised again.
+    Only texts that a stage has cut are tokenised again.  The last stage finds
+    the documents' tokens in the column ``TOKENS`` and need not count them.
     """
     ranks = broadcast_ranks(docs, vocabulary)
 

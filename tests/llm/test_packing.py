@@ -63,3 +63,10 @@ def test_near_copies_of_different_sources_are_kept_apart(spark):
     sequences = [[p.id // 2 for p in s.pieces] for s in packing.pack_documents(lengths, capacity=100).collect()]
     assert sum(map(len, sequences)) == 83
     assert all(len(set(s)) == len(s) for s in sequences)
+
+
+def test_tokens_that_are_counted_already_are_not_counted_again(spark):
+    docs = spark.createDataFrame([(1, "one text", "a", 5), (2, "another text", "b", 7)],
+                                 "doc_id bigint, text string, source string, counted bigint")
+    [row] = packing.pack_texts(docs, "no vocabulary is read", tokens_col="counted").collect()
+    assert sorted((p.id, p.length) for p in row.pieces) == [(1, 5), (2, 7)]
